@@ -21,7 +21,6 @@ presentation forms are not applied.
 
 from __future__ import annotations
 
-import re
 import unicodedata
 
 from pyspark.sql import Column, DataFrame
@@ -88,16 +87,30 @@ def _build_tables() -> tuple[str, str, str, list[tuple[str, str]]]:
 
 
 TRANSLATE_FROM, TRANSLATE_TO, DELETED_CHARS, EXPANSIONS = _build_tables()
-_EXPANSION_CLASS = "[" + "".join(re.escape(ch) for ch, _ in EXPANSIONS) + "]"
+# Letters spelled out in names often get a short replace chain; the long
+# tail of compatibility expansions (ligatures, fractions, roman numerals,
+# enclosed letters) goes through a per-character map lookup that only runs
+# for the rare names containing one of them.
+COMMON_EXPANSIONS = [(ch, out) for ch, out in EXPANSIONS if ch in LETTER_SPELLINGS]
+RARE_EXPANSIONS = [(ch, out) for ch, out in EXPANSIONS if ch not in LETTER_SPELLINGS]
+
+
+def _contains_any(col: Column, pairs: list[tuple[str, str]]) -> Column:
+    """True when ``col`` holds one of the pairs' characters (deleting them shortens it)."""
+    chars = "".join(ch for ch, _ in pairs)
+    return F.length(F.translate(col, chars, "")) < F.length(col)
 
 
 def clean_name(col: Column | str, null_as: str | None = NULL_NAME) -> Column:
     """Clean one name column; NULL becomes ``null_as`` (``'NONE'`` by default)."""
     c = F.col(col) if isinstance(col, str) else col
-    expanded = c
-    for ch, folded in EXPANSIONS:
-        expanded = F.replace(expanded, F.lit(ch), F.lit(folded))
-    guarded = F.when(c.rlike(_EXPANSION_CLASS), expanded).otherwise(c)
+    common = c
+    for ch, folded in COMMON_EXPANSIONS:
+        common = F.replace(common, F.lit(ch), F.lit(folded))
+    step = F.when(_contains_any(c, COMMON_EXPANSIONS), common).otherwise(c)
+    rare_map = F.create_map(*[F.lit(x) for pair in RARE_EXPANSIONS for x in pair])
+    spelled = F.array_join(F.transform(F.split(step, ""), lambda ch: F.coalesce(rare_map[ch], ch)), "")
+    guarded = F.when(_contains_any(step, RARE_EXPANSIONS), spelled).otherwise(step)
     folded = F.translate(guarded, KEEP_CASE + TRANSLATE_FROM, _KEEP_PLACEHOLDERS + TRANSLATE_TO)
     cleaned = F.translate(F.upper(folded), _KEEP_PLACEHOLDERS, KEEP_CASE)
     if null_as is None:

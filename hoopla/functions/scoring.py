@@ -29,6 +29,15 @@ def weight_column(stat: str) -> str:
     return f"w_{stat}"
 
 
+def distinct_rules(rules: DataFrame) -> DataFrame:
+    """Rules with exact copies (same set, stat and weight) counted once.
+
+    A copy is a repeated load of the same rule, not a conflicting one; a
+    stat with two different weights is still a repeated stat.
+    """
+    return rules.select("rule_set", "stat", "weight").distinct()
+
+
 def rule_weights(rules: DataFrame, stats: Sequence[str] = SCORED_STATS) -> DataFrame:
     """One row per rule set with a ``w_<stat>`` weight for each scored stat.
 
@@ -37,6 +46,7 @@ def rule_weights(rules: DataFrame, stats: Sequence[str] = SCORED_STATS) -> DataF
     flags sets that repeat any stat and ``ignored_rules`` counts rules for
     other stats.  One grouped aggregation with map-side combine.
     """
+    rules = distinct_rules(rules)
     aggs = []
     for stat in stats:
         hit = F.col("stat") == F.lit(stat)
@@ -57,7 +67,7 @@ def rule_set_weights(rules: DataFrame, rule_set: str = STANDARD_RULE_SET,
     An aggregate without grouping always yields one row, so an unknown set
     gives all-NULL weights and every term scores 0.
     """
-    chosen = rules.where(F.col("rule_set") == F.lit(rule_set))
+    chosen = distinct_rules(rules.where(F.col("rule_set") == F.lit(rule_set)))
     aggs = []
     for stat in stats:
         hit = F.col("stat") == F.lit(stat)

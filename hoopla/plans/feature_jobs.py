@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopla.functions.scoring import SCORED_STATS
 from hoopla.operators import exploration as X
 from hoopla.operators import features as FE
 from hoopla.operators import forecast as FC
@@ -189,3 +190,199 @@ def model_evaluation(spark: SparkSession, root: str, split: int = FC.DEFAULT_SPL
 
 def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
     return FC.rolling_backtest(feature_table(spark, root))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests, built on the blocks in ``common``.
+# ----------------------------------------------------------------------------
+
+PLAYER_SEASON_PANEL_SQL = common.PANEL_CHAIN_SQL + "SELECT * EXCLUDE (ppg, rpg, apg, mpg) FROM rates"
+
+PER_GAME_RATES_SQL = common.PANEL_CHAIN_SQL + "SELECT player_id, season, games, ppg, rpg, apg, mpg FROM rates"
+
+TRUE_SHOOTING_SQL = common.PANEL_CHAIN_SQL + """
+SELECT player_id, season,
+  CASE WHEN (two_attempts + three_attempts + 0.44 * ft_attempts) <> 0
+       THEN points / (2.0 * (two_attempts + three_attempts + 0.44 * ft_attempts)) END AS ts_pct
+FROM panel"""
+
+PLUS_MINUS_SQL = common.PANEL_CHAIN_SQL + """
+SELECT player_id, season, CAST(on_court_for - on_court_against AS BIGINT) AS plus_minus,
+  CASE WHEN games <> 0 THEN CAST(on_court_for - on_court_against AS DOUBLE) / games END AS plus_minus_pg
+FROM panel"""
+
+_TARGET_CHAIN = "WITH " + ",\n".join([common.CURRENT_ROWS_SQL, common.PANEL_SQL, common.RATES_SQL,
+                                      common.TARGETS_SQL]) + "\n"
+
+NEXT_SEASON_TARGET_SQL = _TARGET_CHAIN + "SELECT player_id, season, next_ppg, next_rpg, next_apg FROM targets"
+
+SEASON_CHANGE_SQL = _TARGET_CHAIN + """
+SELECT player_id, season, delta_ppg, pct_ppg, delta_rpg, pct_rpg, delta_apg, pct_apg FROM targets"""
+
+PROGRESSION_LABEL_SQL = _TARGET_CHAIN + "SELECT player_id, season, pct_ppg, label FROM labels"
+
+CAREER_GAPS_SQL = common.PANEL_CHAIN_SQL + """,
+nxt AS (
+  SELECT player_id, season AS season_before,
+         lead(season) OVER (PARTITION BY player_id ORDER BY season) AS season_after
+  FROM panel
+)
+SELECT player_id, season_before, season_after, CAST(season_after - season_before - 1 AS INTEGER) AS missing
+FROM nxt WHERE season_after - season_before > 1"""
+
+CAREER_CONTEXT_SQL = "WITH " + ",\n".join([common.CURRENT_ROWS_SQL, common.PANEL_SQL, common.BIO_SQL]) + """
+SELECT player_id, season, age, tenure, position, stage FROM context_stage"""
+
+CAREER_HISTORY_SCALARS_SQL = common.PANEL_CHAIN_SQL + """
+SELECT player_id, season,
+  CAST(count(*) OVER w AS INTEGER) AS prior_seasons,
+  CAST(lag(season) OVER (PARTITION BY player_id ORDER BY season) AS INTEGER) AS prev_season,
+  lag(ppg) OVER (PARTITION BY player_id ORDER BY season) AS prev_ppg,
+  avg(ppg) OVER w AS prior_mean_ppg, avg(rpg) OVER w AS prior_mean_rpg, avg(apg) OVER w AS prior_mean_apg
+FROM rates
+WINDOW w AS (PARTITION BY player_id ORDER BY season ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+USAGE_RATE_SQL = "WITH " + common.CURRENT_ROWS_SQL + """,
+spells AS (
+  SELECT season, source_ordinal, player_id, team, minutes_total,
+         two_attempts + three_attempts + 0.44 * ft_attempts + turnovers AS u
+  FROM current_rows WHERE team IS NOT NULL AND team <> 'TOT'
+),
+team AS (
+  SELECT team, season,
+    sum(CASE WHEN u IS NOT NULL AND minutes_total IS NOT NULL THEN u END) AS tu,
+    sum(CASE WHEN u IS NOT NULL AND minutes_total IS NOT NULL THEN minutes_total END) AS tm
+  FROM spells GROUP BY team, season
+)
+SELECT s.season, s.source_ordinal, s.player_id, s.team,
+  CASE WHEN s.minutes_total <> 0 AND t.tu <> 0
+       THEN 100.0 * s.u * (t.tm / 5.0) / (s.minutes_total * t.tu) END AS usg_pct
+FROM spells s JOIN team t ON s.team = t.team AND s.season = t.season"""
+
+TEAM_SEASON_TOTALS_SQL = "WITH " + common.CURRENT_ROWS_SQL + """
+SELECT team, season, count(*) AS rows, count(DISTINCT player_id) AS players,
+  CAST(sum(minutes_total) AS BIGINT) AS minutes_total, CAST(sum(points) AS BIGINT) AS points,
+  CAST(sum(rebounds) AS BIGINT) AS rebounds, CAST(sum(assists) AS BIGINT) AS assists,
+  CAST(sum(turnovers) AS BIGINT) AS turnovers
+FROM current_rows WHERE team IS NOT NULL AND team <> 'TOT' GROUP BY team, season"""
+
+SEASON_FANTASY_RANK_SQL = common.SCORE_CHAIN_SQL + """
+SELECT season, player_id, fantasy_score,
+  CAST(rank() OVER (PARTITION BY season ORDER BY fantasy_score DESC) AS INTEGER) AS rank,
+  count(*) OVER (PARTITION BY season) AS players_in_season
+FROM pair_scores"""
+
+CAREER_TOTALS_SQL = "WITH " + ",\n".join([common.CURRENT_ROWS_SQL, common.PANEL_SQL, common.WEIGHTS_SQL,
+                                          common.PAIR_SCORES_SQL]) + """
+SELECT p.player_id, min(p.season) AS first_season, max(p.season) AS last_season,
+  CAST(count(*) AS INTEGER) AS seasons, CAST(sum(games) AS BIGINT) AS games, CAST(sum(points) AS BIGINT) AS points,
+  CAST(sum(rebounds) AS BIGINT) AS rebounds, CAST(sum(assists) AS BIGINT) AS assists,
+  CASE WHEN sum(games) <> 0 THEN CAST(sum(points) AS DOUBLE) / sum(games) END AS career_ppg,
+  sum(s.fantasy_score) AS fantasy_total
+FROM panel p LEFT JOIN pair_scores s ON s.player_id = p.player_id AND s.season = p.season
+GROUP BY p.player_id"""
+
+SEASON_LEADERS_SQL = common.PANEL_CHAIN_SQL + """,
+long AS (
+  SELECT season, 'ppg' AS stat, player_id, ppg AS value FROM rates WHERE ppg IS NOT NULL
+  UNION ALL SELECT season, 'rpg', player_id, rpg FROM rates WHERE rpg IS NOT NULL
+  UNION ALL SELECT season, 'apg', player_id, apg FROM rates WHERE apg IS NOT NULL
+),
+ranked AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY season, stat ORDER BY value DESC) AS INTEGER) AS rank FROM long
+)
+SELECT season, stat, player_id, value, rank FROM ranked WHERE rank <= 10"""
+
+RULE_SET_SCORES_SQL = "WITH " + common.CURRENT_ROWS_SQL + """,
+firsts AS (
+  SELECT c.* FROM current_rows c
+  JOIN (SELECT player_id, season, min(source_ordinal) AS source_ordinal
+        FROM current_rows WHERE player_id IS NOT NULL GROUP BY player_id, season) f
+    ON c.season = f.season AND c.source_ordinal = f.source_ordinal
+),
+rules AS (SELECT DISTINCT rule_set, stat, weight FROM scoring_rules),
+valid AS (
+  SELECT rule_set FROM rules GROUP BY rule_set HAVING count(stat) = count(DISTINCT stat)
+),
+w AS (
+  SELECT v.rule_set,
+""" + ",\n".join(f"    max(CASE WHEN r.stat = '{s}' THEN r.weight END) AS w_{s}" for s in SCORED_STATS) + """
+  FROM valid v JOIN rules r ON r.rule_set = v.rule_set GROUP BY v.rule_set
+)
+SELECT w.rule_set, f.player_id, f.season, CAST(""" + common._score_sql() + """ AS DOUBLE) AS fantasy_score
+FROM firsts f CROSS JOIN w"""
+
+_FEATURES = common.FEATURE_CHAIN_SQL
+
+AGE_CURVE_SQL = _FEATURES + """,
+by_age AS (
+  SELECT age, count(*) AS n, avg(ppg) AS mean_ppg FROM features
+  WHERE age IS NOT NULL AND ppg IS NOT NULL GROUP BY age
+)
+SELECT age, n, mean_ppg,
+  age = (SELECT age FROM by_age ORDER BY mean_ppg DESC, age ASC LIMIT 1) AS is_peak
+FROM by_age"""
+
+TENURE_CURVE_SQL = _FEATURES + """
+SELECT tenure, count(*) AS n, avg(delta_ppg) AS mean_delta_ppg, stddev_samp(delta_ppg) AS stddev_delta_ppg
+FROM features WHERE tenure IS NOT NULL AND delta_ppg IS NOT NULL GROUP BY tenure"""
+
+PREDICTOR_CORRELATION_SQL = _FEATURES + """,
+long AS (
+""" + "\n  UNION ALL ".join(
+    f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS x, delta_ppg AS y FROM features"
+    for f in ["ppg", "rpg", "apg", "mpg", "ts_pct", "plus_minus_pg", "age", "tenure"]) + """
+),
+agg AS (
+  SELECT feature, count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS n,
+    covar_samp(x, y) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS c,
+    stddev_samp(x) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS sx,
+    stddev_samp(y) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS sy
+  FROM long GROUP BY feature
+)
+SELECT feature, n, CASE WHEN n >= 2 AND sx > 0 AND sy > 0 THEN c / (sx * sy) END AS r FROM agg"""
+
+PROGRESSION_BY_AGE_SQL = _FEATURES + """
+SELECT age, count(*) AS n,
+  avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS share_regression,
+  avg(CASE WHEN label = 2 THEN 1.0 ELSE 0.0 END) AS share_stable,
+  avg(CASE WHEN label = 3 THEN 1.0 ELSE 0.0 END) AS share_progression
+FROM features WHERE label IS NOT NULL AND age IS NOT NULL GROUP BY age"""
+
+PROGRESSION_BY_STAGE_SQL = _FEATURES + """
+SELECT stage, count(*) AS n,
+  avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS share_regression,
+  avg(CASE WHEN label = 2 THEN 1.0 ELSE 0.0 END) AS share_stable,
+  avg(CASE WHEN label = 3 THEN 1.0 ELSE 0.0 END) AS share_progression
+FROM features WHERE label IS NOT NULL GROUP BY stage"""
+
+POSITION_SEASON_PROFILE_SQL = _FEATURES + """
+SELECT position, season, count(*) AS n, avg(ppg) AS mean_ppg, avg(rpg) AS mean_rpg, avg(apg) AS mean_apg
+FROM features WHERE position IS NOT NULL GROUP BY position, season"""
+
+PEAK_AGE_BY_POSITION_SQL = _FEATURES + """,
+by_age AS (
+  SELECT position, age, count(*) AS n, avg(ppg) AS m FROM features
+  WHERE position IS NOT NULL AND age IS NOT NULL AND ppg IS NOT NULL GROUP BY position, age
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY position ORDER BY m DESC, age ASC) AS rn FROM by_age
+)
+SELECT position, age AS peak_age, n AS n_at_peak, m AS mean_ppg_at_peak FROM ranked WHERE rn = 1"""
+
+PERSISTENCE_FORECAST_SQL = _FEATURES + """
+SELECT player_id, season, CASE WHEN ppg IS NOT NULL THEN 0.0 END AS prediction
+FROM features WHERE season >= 2020"""
+
+TREND_FORECAST_SQL = common.PANEL_CHAIN_SQL + """,
+fitted AS (
+  SELECT player_id, season, ppg,
+    CASE WHEN count(*) OVER w > 1 THEN regr_slope(ppg, season) OVER w END AS b,
+    CASE WHEN count(*) OVER w > 1 THEN regr_intercept(ppg, season) OVER w END AS a
+  FROM rates WHERE ppg IS NOT NULL
+  WINDOW w AS (PARTITION BY player_id ORDER BY season ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT player_id, season,
+  CASE WHEN b IS NULL THEN ppg ELSE a + b * (season + 1) END AS forecast_ppg,
+  CASE WHEN b IS NULL THEN ppg ELSE a + b * (season + 1) END - ppg AS prediction
+FROM fitted"""

@@ -154,3 +154,7 @@ def fetch_health_windows(spark: SparkSession, root: str, store: str | None = Non
     target = join_path(paths.store, "fetch_health")
     FS.run_fetch_health(spark, root, target, join_path(paths.checkpoint, "fetch_health"), file_glob=FEED_FILES)
     return FS.read_fetch_health(spark, target)
+
+
+# Reference SQL (DuckDB) for the tests.
+RECENT_SEASONS_SQL = "SELECT * FROM player_totals WHERE season BETWEEN 2021 AND 2025"

@@ -37,7 +37,7 @@ def recent_seasons(facts: DataFrame, as_of_year: int, n: int = 5) -> DataFrame:
 
 def rules_for_set(rules: DataFrame, rule_set: str = STANDARD_RULE_SET) -> DataFrame:
     return rules.where(F.col("rule_set") == F.lit(rule_set)).select(
-        F.col("stat").cast("string"), F.col("weight").cast("double"))
+        F.col("stat").cast("string"), F.col("weight").cast("double")).distinct()
 
 
 def load_scoring_rules(rules: DataFrame, target: str, rule_set: str = STANDARD_RULE_SET) -> int:

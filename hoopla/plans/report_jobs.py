@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopla.functions.names import clean_name_sql, normalize_names
-from hoopla.functions.scoring import STANDARD_RULE_SET, rule_set_weights, rule_weights, with_score
+from hoopla.functions.scoring import SCORED_STATS, STANDARD_RULE_SET, rule_set_weights, rule_weights, with_score
 from hoopla.operators.current import current_rows
 from hoopla.operators import report
+from hoopla.plans.common import CURRENT_ROWS_SQL, WEIGHTS_SQL, _score_sql
 from hoopla.sources import tables
 
 
@@ -44,41 +45,13 @@ def rule_weights_job(spark: SparkSession, root: str) -> DataFrame:
     return rule_weights(tables.scoring_rules(spark, root))
 
 
-# Reference SQL: current rows, the first row per (id, season, name), and the
-# score of the first row per (id, season), written as joins rather than windows.
-CURRENT_ROWS_SQL = """
-current AS (
-  SELECT DISTINCT t.* FROM player_totals t
-  JOIN (SELECT season, source_ordinal, max(loaded_at) AS loaded_at
-        FROM player_totals GROUP BY season, source_ordinal) m
-    ON t.season = m.season AND t.source_ordinal = m.source_ordinal AND t.loaded_at = m.loaded_at
-)"""
-
-SEASON_REPORT_SQL = ("WITH " + CURRENT_ROWS_SQL + """,
-w AS (
-  SELECT
-    max(CASE WHEN stat = 'two_made' THEN weight END) AS w_two_made,
-    max(CASE WHEN stat = 'two_attempts' THEN weight END) AS w_two_attempts,
-    max(CASE WHEN stat = 'ft_made' THEN weight END) AS w_ft_made,
-    max(CASE WHEN stat = 'ft_attempts' THEN weight END) AS w_ft_attempts,
-    max(CASE WHEN stat = 'three_made' THEN weight END) AS w_three_made,
-    max(CASE WHEN stat = 'rebounds' THEN weight END) AS w_rebounds,
-    max(CASE WHEN stat = 'assists' THEN weight END) AS w_assists,
-    max(CASE WHEN stat = 'steals' THEN weight END) AS w_steals,
-    max(CASE WHEN stat = 'blocks' THEN weight END) AS w_blocks,
-    max(CASE WHEN stat = 'turnovers' THEN weight END) AS w_turnovers,
-    max(CASE WHEN stat = 'points' THEN weight END) AS w_points
-  FROM scoring_rules WHERE rule_set = 'standard'
-),
+# Reference SQL (DuckDB) for the tests.  The report is stated as joins: the
+# first row of each (id, season, name) and the score of the first row of each
+# (id, season).
+SEASON_REPORT_SQL = ("WITH " + CURRENT_ROWS_SQL + ",\n" + WEIGHTS_SQL + """,
 named AS (
-  SELECT c.*, {name_sql} AS name,
-    coalesce(two_made * w_two_made, 0) + coalesce(two_attempts * w_two_attempts, 0)
-    + coalesce(ft_made * w_ft_made, 0) + coalesce(ft_attempts * w_ft_attempts, 0)
-    + coalesce(three_made * w_three_made, 0) + coalesce(rebounds * w_rebounds, 0)
-    + coalesce(assists * w_assists, 0) + coalesce(steals * w_steals, 0)
-    + coalesce(blocks * w_blocks, 0) + coalesce(turnovers * w_turnovers, 0)
-    + coalesce(points * w_points, 0) AS score
-  FROM current c CROSS JOIN w
+  SELECT c.*, {name_sql} AS name, CAST({score_sql} AS DOUBLE) AS score
+  FROM current_rows c CROSS JOIN weights
 ),
 firsts AS (
   SELECT player_id, season, name, min(source_ordinal) AS source_ordinal
@@ -95,9 +68,40 @@ pair_score AS (
 )
 SELECT n.player_id, n.name, n.season, n.games, n.minutes_pg, n.points, n.assists, n.rebounds,
        n.steals, n.blocks, n.turnovers, n.fouls, n.ft_pct, n.two_pct, n.three_pct, n.field_pct,
-       CAST(s.score AS DOUBLE) AS fantasy_score
+       s.score AS fantasy_score
 FROM firsts f
 JOIN named n ON f.season = n.season AND f.source_ordinal = n.source_ordinal
 LEFT JOIN pair_score s ON n.player_id = s.player_id AND n.season = s.season
 ORDER BY n.name, n.season, n.player_id NULLS FIRST
+""").replace("{name_sql}", clean_name_sql("c.player_name")).replace("{score_sql}", _score_sql())
+
+WEIGHTED_SCORE_SQL = ("WITH " + WEIGHTS_SQL + """,
+rows AS (SELECT DISTINCT ON (season, source_ordinal, loaded_at) * FROM player_totals)
+SELECT season, source_ordinal, loaded_at, player_id, CAST({score_sql} AS DOUBLE) AS fantasy_score
+FROM rows CROSS JOIN weights
+""").replace("{score_sql}", _score_sql())
+
+RULE_WEIGHTS_SQL = """
+SELECT rule_set,
+""" + ",\n".join(
+    f"  CAST(CASE WHEN count(*) FILTER (WHERE stat = '{st}') = 1 THEN max(weight) FILTER (WHERE stat = '{st}') END"
+    f" AS DOUBLE) AS w_{st}" for st in SCORED_STATS) + """,
+  CAST(count(*) FILTER (WHERE stat NOT IN (""" + ", ".join(f"'{st}'" for st in SCORED_STATS) + """)) AS INTEGER)
+    AS ignored_rules,
+  count(stat) > count(DISTINCT stat) AS has_duplicates
+FROM (SELECT DISTINCT rule_set, stat, weight FROM scoring_rules) r GROUP BY rule_set
+"""
+
+PLAYER_SEASON_DEDUP_SQL = ("WITH " + CURRENT_ROWS_SQL + """,
+named AS (SELECT c.*, {name_sql} AS name FROM current_rows c),
+firsts AS (
+  SELECT player_id, season, name, min(source_ordinal) AS source_ordinal
+  FROM named GROUP BY player_id, season, name
+)
+SELECT n.player_id, n.name, n.season, n.source_ordinal, n.games, n.minutes_pg, n.points, n.assists,
+       n.rebounds, n.steals, n.blocks, n.turnovers, n.fouls, n.ft_pct, n.two_pct, n.three_pct, n.field_pct
+FROM firsts f JOIN named n ON f.season = n.season AND f.source_ordinal = n.source_ordinal
 """).replace("{name_sql}", clean_name_sql("c.player_name"))
+
+NORMALIZE_NAMES_SQL = ("SELECT player_name, {name_sql} AS name FROM (SELECT DISTINCT player_name FROM player_totals) t"
+                       ).replace("{name_sql}", clean_name_sql("player_name"))
