@@ -120,9 +120,9 @@ TARGETS_SQL = """targets AS (
   SELECT r.player_id, r.season,
     n.ppg AS next_ppg, n.rpg AS next_rpg, n.apg AS next_apg,
     n.ppg - r.ppg AS delta_ppg, n.rpg - r.rpg AS delta_rpg, n.apg - r.apg AS delta_apg,
-    CASE WHEN r.ppg <> 0 THEN 100.0 * (n.ppg - r.ppg) / r.ppg END AS pct_ppg,
-    CASE WHEN r.rpg <> 0 THEN 100.0 * (n.rpg - r.rpg) / r.rpg END AS pct_rpg,
-    CASE WHEN r.apg <> 0 THEN 100.0 * (n.apg - r.apg) / r.apg END AS pct_apg
+    CASE WHEN r.ppg <> 0 THEN 100.0::DOUBLE * (n.ppg - r.ppg) / r.ppg END AS pct_ppg,
+    CASE WHEN r.rpg <> 0 THEN 100.0::DOUBLE * (n.rpg - r.rpg) / r.rpg END AS pct_rpg,
+    CASE WHEN r.apg <> 0 THEN 100.0::DOUBLE * (n.apg - r.apg) / r.apg END AS pct_apg
   FROM rates r LEFT JOIN rates n ON n.player_id = r.player_id AND n.season = r.season + 1
 ),
 labels AS (
@@ -148,8 +148,8 @@ context_stage AS (
 
 FEATURES_SQL = """features AS (
   SELECT r.player_id, r.season, c.age, c.tenure, c.position, c.stage, r.ppg, r.rpg, r.apg, r.mpg,
-    CASE WHEN (two_attempts + three_attempts + 0.44 * ft_attempts) <> 0
-         THEN points / (2.0 * (two_attempts + three_attempts + 0.44 * ft_attempts)) END AS ts_pct,
+    CASE WHEN (two_attempts + three_attempts + 0.44::DOUBLE * ft_attempts) <> 0
+         THEN points / (2.0::DOUBLE * (two_attempts + three_attempts + 0.44::DOUBLE * ft_attempts)) END AS ts_pct,
     CASE WHEN games <> 0 THEN CAST(on_court_for - on_court_against AS DOUBLE) / games END AS plus_minus_pg,
     t.delta_ppg, t.pct_ppg, l.label
   FROM rates r

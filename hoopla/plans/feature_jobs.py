@@ -202,8 +202,8 @@ PER_GAME_RATES_SQL = common.PANEL_CHAIN_SQL + "SELECT player_id, season, games,
 
 TRUE_SHOOTING_SQL = common.PANEL_CHAIN_SQL + """
 SELECT player_id, season,
-  CASE WHEN (two_attempts + three_attempts + 0.44 * ft_attempts) <> 0
-       THEN points / (2.0 * (two_attempts + three_attempts + 0.44 * ft_attempts)) END AS ts_pct
+  CASE WHEN (two_attempts + three_attempts + 0.44::DOUBLE * ft_attempts) <> 0
+       THEN points / (2.0::DOUBLE * (two_attempts + three_attempts + 0.44::DOUBLE * ft_attempts)) END AS ts_pct
 FROM panel"""
 
 PLUS_MINUS_SQL = common.PANEL_CHAIN_SQL + """
@@ -245,7 +245,7 @@ WINDOW w AS (PARTITION BY player_id ORDER BY season ROWS BETWEEN UNBOUNDED PRECE
 USAGE_RATE_SQL = "WITH " + common.CURRENT_ROWS_SQL + """,
 spells AS (
   SELECT season, source_ordinal, player_id, team, minutes_total,
-         two_attempts + three_attempts + 0.44 * ft_attempts + turnovers AS u
+         two_attempts + three_attempts + 0.44::DOUBLE * ft_attempts + turnovers AS u
   FROM current_rows WHERE team IS NOT NULL AND team <> 'TOT'
 ),
 team AS (
@@ -256,7 +256,7 @@ team AS (
 )
 SELECT s.season, s.source_ordinal, s.player_id, s.team,
   CASE WHEN s.minutes_total <> 0 AND t.tu <> 0
-       THEN 100.0 * s.u * (t.tm / 5.0) / (s.minutes_total * t.tu) END AS usg_pct
+       THEN 100.0::DOUBLE * s.u * (t.tm / 5.0::DOUBLE) / (s.minutes_total * t.tu) END AS usg_pct
 FROM spells s JOIN team t ON s.team = t.team AND s.season = t.season"""
 
 TEAM_SEASON_TOTALS_SQL = "WITH " + common.CURRENT_ROWS_SQL + """
@@ -344,16 +344,16 @@ SELECT feature, n, CASE WHEN n >= 2 AND sx > 0 AND sy > 0 THEN c / (sx * sy) END
 
 PROGRESSION_BY_AGE_SQL = _FEATURES + """
 SELECT age, count(*) AS n,
-  avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS share_regression,
-  avg(CASE WHEN label = 2 THEN 1.0 ELSE 0.0 END) AS share_stable,
-  avg(CASE WHEN label = 3 THEN 1.0 ELSE 0.0 END) AS share_progression
+  avg(CASE WHEN label = 1 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS share_regression,
+  avg(CASE WHEN label = 2 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS share_stable,
+  avg(CASE WHEN label = 3 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS share_progression
 FROM features WHERE label IS NOT NULL AND age IS NOT NULL GROUP BY age"""
 
 PROGRESSION_BY_STAGE_SQL = _FEATURES + """
 SELECT stage, count(*) AS n,
-  avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS share_regression,
-  avg(CASE WHEN label = 2 THEN 1.0 ELSE 0.0 END) AS share_stable,
-  avg(CASE WHEN label = 3 THEN 1.0 ELSE 0.0 END) AS share_progression
+  avg(CASE WHEN label = 1 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS share_regression,
+  avg(CASE WHEN label = 2 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS share_stable,
+  avg(CASE WHEN label = 3 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS share_progression
 FROM features WHERE label IS NOT NULL GROUP BY stage"""
 
 POSITION_SEASON_PROFILE_SQL = _FEATURES + """
@@ -371,7 +371,7 @@ ranked AS (
 SELECT position, age AS peak_age, n AS n_at_peak, m AS mean_ppg_at_peak FROM ranked WHERE rn = 1"""
 
 PERSISTENCE_FORECAST_SQL = _FEATURES + """
-SELECT player_id, season, CASE WHEN ppg IS NOT NULL THEN 0.0 END AS prediction
+SELECT player_id, season, CASE WHEN ppg IS NOT NULL THEN 0.0::DOUBLE END AS prediction
 FROM features WHERE season >= 2020"""
 
 TREND_FORECAST_SQL = common.PANEL_CHAIN_SQL + """,
