@@ -98,8 +98,12 @@ def rule_set_scores(current: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def season_fantasy_rank(pair_scores: DataFrame) -> DataFrame:
-    """Rank of each player within the season: 1 + players with a strictly greater score."""
-    w = Window.partitionBy("season").orderBy(F.col("fantasy_score").desc())
-    n = F.count(F.lit(1)).over(Window.partitionBy("season"))
-    return pair_scores.select("season", "player_id", "fantasy_score",
-                              F.rank().over(w).cast("int").alias("rank"), n.cast("bigint").alias("players_in_season"))
+    """Rank of each player within the season: 1 + players with a strictly greater score.
+
+    Uses the range-partitioned rank, so a season never lands in one task.
+    """
+    from hoopla.operators.ranking import rank_within
+
+    ranked = rank_within(pair_scores, "season", "fantasy_score")
+    return ranked.select("season", "player_id", "fantasy_score", "rank",
+                         F.col("group_size").alias("players_in_season"))
