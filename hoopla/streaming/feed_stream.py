@@ -104,19 +104,21 @@ class FeedUpserter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.where(F.col("season").between(self.lo, self.hi)).persist()
-        try:
-            self._process(spark, batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         p = self.paths
         checkpoint_root(spark)
+        # Every landed fetch is counted, whatever its season.
         counts = batch.groupBy("season").agg(F.count(F.lit(1)).alias("fetches")) \
             .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "season", "fetches")
         (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(p.fetches))
+        window = batch.where(F.col("season").between(self.lo, self.hi)).persist()
+        try:
+            self._process(spark, window, batch_id)
+        finally:
+            window.unpersist()
+
+    def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
+        p = self.paths
 
         t = feed.triage(batch)
         (t.where(F.col("outcome") != feed.GOOD)

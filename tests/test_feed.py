@@ -178,3 +178,35 @@ def test_field_profile_counts_chosen_records(spark):
         assert rec["wrong_type"] is not None
     unmapped = [r for (s, f), r in prof.items() if f not in {p.split(".")[0] for p, _, _ in FIELDS} | {"season"}]
     assert all(r["wrong_type"] is None for r in unmapped)
+
+
+def test_field_profile_matches_python(spark):
+    folder = "sf0.01"
+    pages = load_pages(folder)
+    groups = {}
+    for p in pages:
+        groups.setdefault((p["season"], p["page_no"]), []).append(p)
+    records = {}
+    for fetches in groups.values():
+        good = [p for p in sorted(fetches, key=lambda p: (p["fetched_at"], p["page_id"]))
+                if py_outcome(p["http_status"], p["error"], p["body"])[0] == "good"]
+        if good:
+            records.setdefault(good[-1]["season"], []).extend(py_outcome(200, None, good[-1]["body"])[1])
+    mapped = {path.split(".")[0]: (path, dtype) for path, _, dtype in FIELDS if "." not in path}
+    mapped["season"] = ("season", "string")
+    want = {}
+    for season, recs in records.items():
+        fields = sorted({k for r in recs for k in r})
+        for f in fields:
+            present = [r[f] for r in recs if f in r]
+            non_null = [v for v in present if v is not None]
+            if f in mapped:
+                wrong = sum(1 for r in recs if f in r and r[f] is not None and py_field(r, *mapped[f]) is None)
+            elif f in ("bio", "onCourt"):
+                wrong = sum(1 for v in non_null if not isinstance(v, dict))
+            else:
+                wrong = None
+            want[(season, f)] = (len(recs), len(present), len(non_null), wrong)
+    got = {(r["season"], r["field"]): (r["records"], r["present"], r["non_null"], r["wrong_type"])
+           for r in feed_jobs.feed_field_profile(spark, data_dir(folder)).collect()}
+    assert got == want
