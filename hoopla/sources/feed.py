@@ -121,30 +121,51 @@ def chosen_fetches(pages: DataFrame) -> DataFrame:
     return pages.join(chosen, "page_id", "left_semi")
 
 
-def _numeric_kind(v: Column) -> Column:
-    kind = F.schema_of_variant(v)
-    return kind.isin("BIGINT", "DOUBLE", "FLOAT", "STRING") | kind.startswith("DECIMAL")
-
-
 def typed_field(rec: Column, path: str, dtype: str) -> Column:
     """Read one record field with the feed's lenient typing.
 
     Integers accept JSON numbers or numeric strings of integral value
     (``12.0`` and ``"12"`` give 12); doubles accept numbers and numeric
-    strings; strings keep scalar text exactly.  Anything else is NULL.
+    strings; strings keep scalar text exactly.  Booleans, objects, arrays
+    and anything else give NULL.  Each field costs a few direct path reads;
+    the slower type inspection only runs for text that looks like an object
+    or an array.
     """
-    v = F.try_variant_get(rec, "$." + path, "variant")
+    p = "$." + path if path else "$"
+    text = F.try_variant_get(rec, p, "string")
     if dtype == "string":
-        kind = F.schema_of_variant(v)
-        return F.when(~kind.startswith("OBJECT") & ~kind.startswith("ARRAY"), F.try_variant_get(v, "$", "string"))
-    d = F.when(_numeric_kind(v), F.try_variant_get(v, "$", "double"))
+        maybe_nested = text.startswith("{") | text.startswith("[")
+        kind = F.schema_of_variant(F.try_variant_get(rec, p, "variant"))
+        nested = F.when(maybe_nested, kind.startswith("OBJECT") | kind.startswith("ARRAY")).otherwise(F.lit(False))
+        return F.when(~nested, text)
+    is_bool = text.isin("true", "false") & F.try_variant_get(rec, p, "boolean").isNotNull()
+    d = F.when(~is_bool, F.try_variant_get(rec, p, "double"))
     if dtype == "double":
         return d
-    exact = F.try_variant_get(v, "$", dtype)
-    integral = d.isNotNull() & (d == F.floor(d)) & ~F.isnan(d)
+    exact = F.try_variant_get(rec, p, dtype)
+    integral = d.isNotNull() & (d == F.floor(d))
     return F.when(integral, F.coalesce(exact, d.cast(dtype)))
 
 
+TOP_FIELDS = sorted({path.split(".")[0] for path, _, _ in RECORD_FIELDS} | {"season"})
+RECORD_STRUCT = "struct<" + ",".join(f"`{f}`:variant" for f in TOP_FIELDS) + ">"
+
+
+def record_fields(rec: Column) -> list[Column]:
+    """Typed, flattened columns of one record.
+
+    The record object is split into its top-level fields in one cast, and
+    each field is typed from its own small value; a record that is not an
+    object yields NULL fields.
+    """
+    fields = F.try_variant_get(rec, "$", RECORD_STRUCT)
+    out = [typed_field(fields["season"], "", "string").alias("feed_season")]
+    for path, col, dtype in RECORD_FIELDS:
+        top, _, rest = path.partition(".")
+        out.append(typed_field(fields[top], rest, dtype).alias(col))
+    return out
+
+
 def flatten_records(fetches: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One row per record of each good fetch, with typed, flattened fields.
 
@@ -153,15 +174,25 @@ def flatten_records(fetches: DataFrame, extra: list[str] | None = None) -> DataF
     record's own label.  ``extra`` names fetch columns to carry along.
     """
     extra = extra or []
-    t = triage(fetches).where(F.col("outcome") == GOOD)
+    t = triage(spread(fetches)).where(F.col("outcome") == GOOD)
     recs = t.select("page_id", "season", *extra,
                     F.posexplode(records_expr(F.col("_doc"))).alias("record_index", "_rec"))
-    fields = [typed_field(F.col("_rec"), path, dtype).alias(col) for path, col, dtype in RECORD_FIELDS]
-    return recs.select(
-        "page_id", F.col("record_index").cast("int").alias("record_index"), "season", *extra,
-        typed_field(F.col("_rec"), "season", "string").alias("feed_season"),
-        *fields,
-    )
+    return recs.select("page_id", F.col("record_index").cast("int").alias("record_index"), "season", *extra,
+                       *record_fields(F.col("_rec")))
+
+
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread landed pages over the cluster's cores when the scan yields fewer tasks.
+
+    Parsing is the costly step; a landing folder with a few large files
+    would otherwise parse in a few tasks.  Well-split inputs pass through
+    without a shuffle.
+    """
+    spark = pages.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
 
 
 JSON_FLATTEN_COLUMNS = ["page_id", "record_index", "season", "feed_season"] + FLAT_COLUMNS
