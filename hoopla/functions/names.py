@@ -102,17 +102,21 @@ def _contains_any(col: Column, pairs: list[tuple[str, str]]) -> Column:
 
 
 def clean_name(col: Column | str, null_as: str | None = NULL_NAME) -> Column:
-    """Clean one name column; NULL becomes ``null_as`` (``'NONE'`` by default)."""
+    """Clean one name column; NULL becomes ``null_as`` (``'NONE'`` by default).
+
+    Pure-ASCII names (byte length equals character length) only need
+    upper-casing; the table lookups run for the others.
+    """
     c = F.col(col) if isinstance(col, str) else col
     common = c
     for ch, folded in COMMON_EXPANSIONS:
         common = F.replace(common, F.lit(ch), F.lit(folded))
-    step = F.when(_contains_any(c, COMMON_EXPANSIONS), common).otherwise(c)
     rare_map = F.create_map(*[F.lit(x) for pair in RARE_EXPANSIONS for x in pair])
-    spelled = F.array_join(F.transform(F.split(step, ""), lambda ch: F.coalesce(rare_map[ch], ch)), "")
-    guarded = F.when(_contains_any(step, RARE_EXPANSIONS), spelled).otherwise(step)
-    folded = F.translate(guarded, KEEP_CASE + TRANSLATE_FROM, _KEEP_PLACEHOLDERS + TRANSLATE_TO)
-    cleaned = F.translate(F.upper(folded), _KEEP_PLACEHOLDERS, KEEP_CASE)
+    spelled = F.array_join(F.transform(F.split(common, ""), lambda ch: F.coalesce(rare_map[ch], ch)), "")
+    expanded = F.when(_contains_any(c, EXPANSIONS), spelled).otherwise(c)
+    folded = F.translate(expanded, KEEP_CASE + TRANSLATE_FROM, _KEEP_PLACEHOLDERS + TRANSLATE_TO)
+    unicode_path = F.translate(F.upper(folded), _KEEP_PLACEHOLDERS, KEEP_CASE)
+    cleaned = F.when(F.length(c) == F.octet_length(c), F.upper(c)).otherwise(unicode_path)
     if null_as is None:
         return cleaned
     return F.coalesce(cleaned, F.lit(null_as))

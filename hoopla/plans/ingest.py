@@ -68,10 +68,20 @@ def ingest_rows(pages: DataFrame, as_of_year: int, n: int = 5) -> DataFrame:
     ``source_ordinal`` = page_no × 1000 + record position, so rows keep the
     feed's order within a season.  Names are cleaned beside the raw name.
     """
+    return rows_from_triaged(triaged_window(pages, as_of_year, n))
+
+
+def triaged_window(pages: DataFrame, as_of_year: int, n: int = 5) -> DataFrame:
+    """The window's landed fetches, parsed and classified once."""
     lo, hi = season_window(as_of_year, n)
-    window_pages = pages.where(F.col("season").between(lo, hi))
-    chosen = feed.chosen_fetches(window_pages)
-    flat = feed.flatten_records(chosen, extra=["page_no"])
+    return feed.triage(pages.where(F.col("season").between(lo, hi)))
+
+
+def rows_from_triaged(t: DataFrame) -> DataFrame:
+    chosen = feed.latest_of_triaged(t).where(F.col("chosen_page_id").isNotNull()).select(
+        F.col("chosen_page_id").alias("page_id"))
+    winners = t.join(chosen, "page_id", "left_semi")
+    flat = feed.flatten_triaged(winners, extra=["page_no"])
     ordinal = F.col("page_no").cast("bigint") * RECORDS_PER_PAGE + F.col("record_index")
     out = flat.withColumn("source_ordinal", ordinal).withColumn("name", clean_name("player_name"))
     return out.select(*[F.col(f.name).cast(f.dataType) for f in INGESTED_FACTS.fields])
@@ -79,8 +89,10 @@ def ingest_rows(pages: DataFrame, as_of_year: int, n: int = 5) -> DataFrame:
 
 def quarantine_rows(pages: DataFrame, as_of_year: int, n: int = 5) -> DataFrame:
     """The window's fetches that are not good, with their outcome, for inspection."""
-    lo, hi = season_window(as_of_year, n)
-    t = feed.triage(pages.where(F.col("season").between(lo, hi)))
+    return quarantine_of_triaged(triaged_window(pages, as_of_year, n))
+
+
+def quarantine_of_triaged(t: DataFrame) -> DataFrame:
     return t.where(F.col("outcome") != feed.GOOD).select(
         "page_id", "season", "page_no", "url", "http_status", "fetched_at", "error", "outcome")
 
@@ -92,18 +104,20 @@ def season_ingest(pages: DataFrame, target: str, as_of_year: int, n: int = 5,
     Seasons are written as partitions and the whole table is replaced, so
     seasons outside the window disappear.  When the window has no good page
     the old table is kept and None is returned; otherwise the written row
-    count per season.
+    count per season.  The window's pages are parsed once and kept for the
+    quarantine, the page choice and the flattening.
     """
-    lo, hi = season_window(as_of_year, n)
-    window_pages = pages.where(F.col("season").between(lo, hi))
-    if quarantine:
-        quarantine_rows(pages, as_of_year, n).write.mode("append").parquet(quarantine)
-    good_pages = feed.latest_pages(window_pages).where(F.col("chosen_page_id").isNotNull())
-    if good_pages.limit(1).count() == 0:
-        return None
-    rows = ingest_rows(pages, as_of_year, n)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("season").parquet(target))
+    t = triaged_window(pages, as_of_year, n).persist()
+    try:
+        if quarantine:
+            quarantine_of_triaged(t).write.mode("append").parquet(quarantine)
+        if t.where(F.col("outcome") == feed.GOOD).limit(1).count() == 0:
+            return None
+        rows = rows_from_triaged(t)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("season").parquet(target))
+    finally:
+        t.unpersist()
     return season_counts(read_facts(pages.sparkSession, target))
 
 

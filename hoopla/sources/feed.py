@@ -99,7 +99,11 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     the latest good fetch and for the latest fetch overall; no fetch body
     crosses the shuffle.
     """
-    t = triage(pages)
+    return latest_of_triaged(triage(pages))
+
+
+def latest_of_triaged(t: DataFrame) -> DataFrame:
+    """``latest_pages`` for fetches that ``triage`` already classified."""
     latest_good = F.max(F.when(F.col("outcome") == GOOD, F.struct(*_fetch_order()))).alias("_good")
     latest_any = F.max(F.struct(*_fetch_order(), F.col("outcome"))).alias("_any")
     agg = t.groupBy("season", "page_no").agg(F.count(F.lit(1)).alias("fetches"), latest_good, latest_any)
@@ -173,28 +177,19 @@ def flatten_records(fetches: DataFrame, extra: list[str] | None = None) -> DataF
     body); ``season`` is the requested season; ``feed_season`` is the
     record's own label.  ``extra`` names fetch columns to carry along.
     """
+    return flatten_triaged(triage(fetches), extra)
+
+
+def flatten_triaged(triaged: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """``flatten_records`` for fetches that ``triage`` already parsed."""
     extra = extra or []
-    t = triage(spread(fetches)).where(F.col("outcome") == GOOD)
+    t = triaged.where(F.col("outcome") == GOOD)
     recs = t.select("page_id", "season", *extra,
                     F.posexplode(records_expr(F.col("_doc"))).alias("record_index", "_rec"))
     return recs.select("page_id", F.col("record_index").cast("int").alias("record_index"), "season", *extra,
                        *record_fields(F.col("_rec")))
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Spread landed pages over the cluster's cores when the scan yields fewer tasks.
-
-    Parsing is the costly step; a landing folder with a few large files
-    would otherwise parse in a few tasks.  Well-split inputs pass through
-    without a shuffle.
-    """
-    spark = pages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
 JSON_FLATTEN_COLUMNS = ["page_id", "record_index", "season", "feed_season"] + FLAT_COLUMNS
 
 
