@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hoopla.schemas import TABLES
 from hoopla.session import join_path
@@ -21,8 +22,12 @@ def read_table(spark: SparkSession, root: str, name: str, spread_scan: bool = Fa
     Casting happens above the scan, so filters and column pruning still
     reach the parquet reader.
     """
-    df = spark.read.parquet(table_path(root, name))
-    schema = TABLES[name]
+    out = conform(spark.read.parquet(table_path(root, name)), TABLES[name])
+    return spread(out) if spread_scan else out
+
+
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """Select, cast and order ``df``'s columns as ``schema`` declares; missing ones are NULL."""
     present = set(df.columns)
     cols = []
     for field in schema.fields:
@@ -33,8 +38,21 @@ def read_table(spark: SparkSession, root: str, name: str, spread_scan: bool = Fa
         else:
             col = F.lit(None).cast(field.dataType)
         cols.append(col.alias(field.name))
-    out = df.select(*cols)
-    return spread(out) if spread_scan else out
+    return df.select(*cols)
+
+
+def union_seasons(frames: list[DataFrame], schema: StructType) -> DataFrame:
+    """Stack per-season frames by column name, keeping duplicates.
+
+    Each frame is conformed to ``schema`` first, so a season whose feed
+    added or dropped a column still loads instead of failing the union.
+    """
+    if not frames:
+        raise ValueError("no frames to stack")
+    out = conform(frames[0], schema)
+    for frame in frames[1:]:
+        out = out.unionByName(conform(frame, schema))
+    return out
 
 
 def spread(df: DataFrame) -> DataFrame:
