@@ -105,5 +105,10 @@ def score_expr(weights: Column, stats: Sequence[str] = SCORED_STATS) -> Column:
 
 def with_score(facts: DataFrame, weights: DataFrame, name: str = "fantasy_score",
                stats: Sequence[str] = SCORED_STATS) -> DataFrame:
-    """Add the weighted score of each row under the one-row ``weights``."""
-    return facts.withColumn(name, score_expr(weights_struct(weights, stats), stats))
+    """Add the weighted score of each row under the one-row ``weights``.
+
+    The weights struct is bound to a column once, so the subquery behind it
+    runs once per query however many stats read from it.
+    """
+    bound = facts.withColumn("_weights", weights_struct(weights, stats))
+    return bound.withColumn(name, score_expr(F.col("_weights"), stats)).drop("_weights")

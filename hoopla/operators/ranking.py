@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoopla.session import checkpoint_root
+
 
 def _local_counts(group: str, value: str):
     def run(batches):
@@ -32,7 +34,10 @@ def rank_within(df: DataFrame, group: str, value: str, partitions: int | None =
     """Add ``rank`` (ties share a rank) and ``group_size`` to rows with a non-NULL value."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = df.where(F.col(value).isNotNull())
+    # The rows are read twice (counts, then the join back), so they are
+    # materialised once in the shared checkpoint folder.
+    checkpoint_root(spark)
+    rows = df.where(F.col(value).isNotNull()).checkpoint(eager=True)
     counts = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
     ranged = counts.repartitionByRange(n, F.col(group).asc(), F.col(value).desc()) \
         .withColumn("_pid", F.spark_partition_id())
@@ -48,5 +53,5 @@ def rank_within(df: DataFrame, group: str, value: str, partitions: int | None =
     offsets = totals.select("_pid", group, F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_before_parts"))
     ranks = local.join(offsets, ["_pid", group]).select(
         group, value, (F.lit(1) + F.col("_before_parts") + F.col("_before_local")).cast("int").alias("rank"))
-    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
+    sizes = counts.groupBy(group).agg(F.sum("_c").cast("bigint").alias("group_size"))
     return rows.join(ranks, [group, value]).join(sizes, group)

@@ -135,29 +135,42 @@ def season_fantasy_rank(spark: SparkSession, root: str) -> DataFrame:
 
 # -------------------------------------------------------------- forecasts
 
+def materialized_features(spark: SparkSession, root: str, extra: list[str] | None = None) -> DataFrame:
+    """The feature table written once to the shared checkpoint folder.
+
+    Model jobs read it several times (fits, test rows, evaluation); the
+    checkpoint keeps them from recomputing the panel and windows each time
+    and cuts the lineage that an executor loss would otherwise replay.
+    """
+    from hoopla.session import checkpoint_root
+
+    checkpoint_root(spark)
+    table = FE.feature_table(common.panel(spark, root), common.bio(spark, root), extra=extra)
+    return table.checkpoint(eager=True)
+
+
 def persistence_forecast(spark: SparkSession, root: str, split: int = FC.DEFAULT_SPLIT) -> DataFrame:
     return FC.persistence_forecast(feature_table(spark, root), split)
 
 
 def linear_forecast(spark: SparkSession, root: str, split: int = FC.DEFAULT_SPLIT) -> DataFrame:
-    return FC.linear_forecast(feature_table(spark, root), split)
+    return FC.linear_forecast(materialized_features(spark, root), split)
 
 
 def pct_change_forecast(spark: SparkSession, root: str, split: int = FC.DEFAULT_SPLIT) -> DataFrame:
-    table = FE.feature_table(common.panel(spark, root), common.bio(spark, root), extra=["pct_rpg", "pct_apg"])
-    return FC.pct_change_forecast(table, split)
+    return FC.pct_change_forecast(materialized_features(spark, root, extra=["pct_rpg", "pct_apg"]), split)
 
 
 def forest_forecast(spark: SparkSession, root: str, split: int = FC.DEFAULT_SPLIT) -> DataFrame:
-    return FC.forest_forecast(feature_table(spark, root), split)
+    return FC.forest_forecast(materialized_features(spark, root), split)
 
 
 def boosted_forecast(spark: SparkSession, root: str, split: int = FC.DEFAULT_SPLIT) -> DataFrame:
-    return FC.boosted_forecast(feature_table(spark, root), split)
+    return FC.boosted_forecast(materialized_features(spark, root), split)
 
 
 def forest_importances(spark: SparkSession, root: str, split: int = FC.DEFAULT_SPLIT) -> DataFrame:
-    return FC.forest_importances(feature_table(spark, root), split)
+    return FC.forest_importances(materialized_features(spark, root), split)
 
 
 def trend_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -165,14 +178,14 @@ def trend_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def progression_classifier(spark: SparkSession, root: str, split: int = FC.DEFAULT_SPLIT) -> DataFrame:
-    return FC.progression_classifier(feature_table(spark, root), split)
+    return FC.progression_classifier(materialized_features(spark, root), split)
 
 
 def model_evaluation(spark: SparkSession, root: str, split: int = FC.DEFAULT_SPLIT) -> DataFrame:
     """RMSE, MAE and R² of each forecast against the same held-out seasons."""
     from pyspark.sql import functions as F
 
-    feats = feature_table(spark, root).persist()
+    feats = materialized_features(spark, root)
     preds = [
         FC.persistence_forecast(feats, split).withColumn("model", F.lit("persistence")),
         FC.linear_forecast(feats, split).withColumn("model", F.lit("linear")),
@@ -189,7 +202,7 @@ def model_evaluation(spark: SparkSession, root: str, split: int = FC.DEFAULT_SPL
 
 
 def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
-    return FC.rolling_backtest(feature_table(spark, root))
+    return FC.rolling_backtest(materialized_features(spark, root))
 
 
 # ----------------------------------------------------------------------------
