@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hoopla.functions.scoring import STANDARD_RULE_SET
 from hoopla.plans import ingest
 from hoopla.plans.report_jobs import season_report
-from hoopla.session import checkpoint_root, fresh_run_dir, join_path
+from hoopla.session import checkpoint_root, fresh_run_dir, is_directory, join_path
 from hoopla.sources import feed, tables
 from hoopla.streaming import feed_stream as FS
 
@@ -119,6 +119,14 @@ def player_dim_upsert(spark: SparkSession, root: str, store: str | None = None)
 
 # ------------------------------------------------------------------ streams
 
+def _landing(spark: SparkSession, root: str) -> tuple[str, str | None]:
+    """Where landed fetch files are: the table's own folder, or its file inside ``root``."""
+    table = tables.table_path(root, "feed_pages")
+    if is_directory(spark, table):
+        return table, None
+    return root, FEED_FILES
+
+
 def _stream_paths(spark: SparkSession, kind: str, store: str | None) -> FS.FeedStreamPaths:
     store = store or fresh_run_dir(spark, kind)
     ckpt = join_path(checkpoint_root(spark), "streams", store.rstrip("/").split("/")[-1])
@@ -129,14 +137,16 @@ def feed_stream_ingest(spark: SparkSession, root: str, as_of_year: int = DEFAULT
                        store: str | None = None) -> DataFrame:
     """Stream the landed pages into the store's fact table, page by page; return the table."""
     paths = _stream_paths(spark, "feed_stream_ingest", store)
-    FS.run_feed_stream(spark, root, paths, as_of_year, file_glob=FEED_FILES)
+    source, glob = _landing(spark, root)
+    FS.run_feed_stream(spark, source, paths, as_of_year, file_glob=glob)
     return FS.read_stream_facts(spark, paths)
 
 
 def stream_load_audit(spark: SparkSession, root: str, as_of_year: int = DEFAULT_AS_OF_YEAR,
                       store: str | None = None) -> DataFrame:
     paths = _stream_paths(spark, "stream_load_audit", store)
-    FS.run_feed_stream(spark, root, paths, as_of_year, file_glob=FEED_FILES)
+    source, glob = _landing(spark, root)
+    FS.run_feed_stream(spark, source, paths, as_of_year, file_glob=glob)
     return FS.stream_load_audit(spark, paths)
 
 
@@ -144,15 +154,16 @@ def stream_season_scores(spark: SparkSession, root: str, as_of_year: int = DEFAU
                          store: str | None = None) -> DataFrame:
     paths = _stream_paths(spark, "stream_season_scores", store)
     rules = tables.scoring_rules(spark, root)
-    FS.run_feed_stream(spark, root, paths, as_of_year, rules=rules,
-                       file_glob=FEED_FILES)
+    source, glob = _landing(spark, root)
+    FS.run_feed_stream(spark, source, paths, as_of_year, rules=rules, file_glob=glob)
     return FS.read_stream_report(spark, paths)
 
 
 def fetch_health_windows(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     paths = _stream_paths(spark, "fetch_health_windows", store)
     target = join_path(paths.store, "fetch_health")
-    FS.run_fetch_health(spark, root, target, join_path(paths.checkpoint, "fetch_health"), file_glob=FEED_FILES)
+    source, glob = _landing(spark, root)
+    FS.run_fetch_health(spark, source, target, join_path(paths.checkpoint, "fetch_health"), file_glob=glob)
     return FS.read_fetch_health(spark, target)
 
 

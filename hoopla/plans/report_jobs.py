@@ -13,8 +13,16 @@ from hoopla.plans.common import CURRENT_ROWS_SQL, WEIGHTS_SQL, _score_sql
 from hoopla.sources import tables
 
 
+# Columns the report reads: keys, the raw name, the box statistics and the scored counts.
+REPORT_INPUT = ["player_id", "player_name", "games", "minutes_pg", "points", "assists", "rebounds", "steals",
+                "blocks", "turnovers", "fouls", "ft_pct", "two_pct", "three_pct", "field_pct"] + \
+    [s for s in SCORED_STATS if s not in ("points", "assists", "rebounds", "steals", "blocks", "turnovers")]
+
+
 def current_facts(spark: SparkSession, root: str) -> DataFrame:
-    return current_rows(tables.player_totals(spark, root))
+    """Current rows with only the report's columns, so the version choice carries no unused fields."""
+    facts = tables.player_totals(spark, root).select("season", "source_ordinal", "loaded_at", *REPORT_INPUT)
+    return current_rows(facts)
 
 
 def season_report(spark: SparkSession, root: str, rule_set: str = STANDARD_RULE_SET) -> DataFrame:

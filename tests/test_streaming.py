@@ -82,3 +82,15 @@ def test_fetch_health_counts_every_fetch_once(spark):
         row[0] += 1
         row[1 + feed.OUTCOMES.index(r["outcome"])] += 1
     assert got == {k: tuple(v) for k, v in want.items()}
+
+
+def test_stream_job_reads_a_folder_shaped_table(spark):
+    root = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="folder-root-")
+    folder = os.path.join(work, "feed_pages.parquet")
+    os.makedirs(folder)
+    table = pq.read_table(f"{root}/feed_pages.parquet")
+    land(folder, table, shuffled_parts(table, 3))
+    got = feed_jobs.feed_stream_ingest(spark, work, store=os.path.join(work, "store"))
+    want = ingest.ingest_rows(tables.feed_pages(spark, root), 2026)
+    assert_same_rows(got.collect(), want.collect(), want.columns)
