@@ -13,29 +13,35 @@ from hoopla.sources import tables
 
 
 def duplicate_rows_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per season: stored rows, exact repeats, loads and superseded versions of the fact table."""
     return Q.duplicate_rows_audit(tables.player_totals(spark, root))
 
 
 def restatement_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns a reload changed, for each record loaded more than once."""
     return Q.restatement_diff(tables.player_totals(spark, root))
 
 
 def stint_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each combined TOT row equals the sum of the player's team spells."""
     cols = ["player_id", "team"] + Q.RECONCILED
     return Q.stint_reconciliation(common.current_facts(spark, root, cols))
 
 
 def stat_consistency_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Every failed box-score consistency check of the current rows."""
     cols = ["player_id", "points", "two_made", "two_attempts", "three_made", "three_attempts", "ft_made",
             "ft_attempts", "ft_pct", "two_pct", "three_pct", "field_pct", "minutes_pg", "minutes_total", "games"]
     return Q.stat_consistency_checks(common.current_facts(spark, root, cols))
 
 
 def name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Player ids whose rows carry two or more different cleaned names."""
     return Q.name_conflicts(common.current_facts(spark, root, ["player_id", "player_name"]))
 
 
 def player_identity_links(spark: SparkSession, root: str) -> DataFrame:
+    """Ids linked through shared cleaned names, grouped into connected components."""
     return Q.player_identity_links(common.current_facts(spark, root, ["player_id", "player_name"]))
 
 

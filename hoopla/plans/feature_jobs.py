@@ -19,110 +19,136 @@ def player_season_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def per_game_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Points, rebounds, assists and minutes per game of every player-season (NULL without games)."""
     return FE.per_game_rates(common.panel(spark, root))
 
 
 def career_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each player-season with its earlier seasons: count, previous season and ppg, prior means and the ordered history."""
     return FE.career_history(common.rates(spark, root))
 
 
 def career_context(spark: SparkSession, root: str) -> DataFrame:
+    """Age, years in the league, position and rookie/veteran stage of each player-season, using the current bio."""
     return FE.career_context(common.panel(spark, root), common.bio(spark, root))
 
 
 def true_shooting(spark: SparkSession, root: str) -> DataFrame:
+    """True shooting percentage of each player-season: points per scoring attempt, free throws weighted 0.44."""
     return FE.true_shooting(common.panel(spark, root))
 
 
 def usage_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Usage rate of each team spell: the share of its team's possessions the player used while on court."""
     cols = ["player_id", "team", "minutes_total", "two_attempts", "three_attempts", "ft_attempts", "turnovers"]
     return FE.usage_rate(common.current_facts(spark, root, cols))
 
 
 def plus_minus(spark: SparkSession, root: str) -> DataFrame:
+    """Points scored minus points allowed while on court, per season and per game."""
     return FE.plus_minus(common.panel(spark, root))
 
 
 def next_season_target(spark: SparkSession, root: str) -> DataFrame:
+    """Next season's ppg, rpg and apg for each player-season; a gap year never counts as next season."""
     return FE.next_season_target(common.rates(spark, root))
 
 
 def season_change(spark: SparkSession, root: str) -> DataFrame:
+    """Change from season T to T + 1 in ppg, rpg and apg, absolute and in percent."""
     return FE.season_change(common.rates(spark, root))
 
 
 def progression_label(spark: SparkSession, root: str) -> DataFrame:
+    """Regression (1), stable (2) or progression (3) label from next season's percent change in ppg."""
     return FE.progression_label(common.rates(spark, root))
 
 
 def career_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's career as one ordered array of season rates, for sequence models."""
     return FE.career_sequences(common.rates(spark, root))
 
 
 def career_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Seasons missing between two consecutive seasons a player played."""
     return FE.career_gaps(common.panel(spark, root))
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The modelling table: context, rates, efficiency, history and next-season targets per player-season."""
     return FE.feature_table(common.panel(spark, root), common.bio(spark, root))
 
 
 # ------------------------------------------------------------- exploration
 
 def age_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Mean ppg by age over all player-seasons, marking the peak age."""
     return X.age_curve(feature_table(spark, root))
 
 
 def tenure_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and spread of the next-season ppg change by years in the league."""
     return X.tenure_curve(feature_table(spark, root))
 
 
 def predictor_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of each candidate feature with next season's ppg change."""
     return X.predictor_correlation(feature_table(spark, root))
 
 
 def progression_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Shares of regression, stable and progression labels by age."""
     return X.progression_by_age(feature_table(spark, root))
 
 
 def progression_by_stage(spark: SparkSession, root: str) -> DataFrame:
+    """Shares of regression, stable and progression labels for rookies and veterans."""
     return X.progression_by_stage(feature_table(spark, root))
 
 
 def position_season_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean per-game production by position and season."""
     return X.position_season_profile(feature_table(spark, root))
 
 
 def peak_age_by_position(spark: SparkSession, root: str) -> DataFrame:
+    """The age with the highest mean ppg for each position."""
     return X.peak_age_by_position(feature_table(spark, root))
 
 
 def team_season_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Team totals per season summed from the players' team spells (combined rows excluded)."""
     cols = ["player_id", "team", "minutes_total", "points", "rebounds", "assists", "turnovers"]
     return X.team_season_totals(common.current_facts(spark, root, cols))
 
 
 def career_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Career span, totals, scoring rate and summed standard fantasy score per player."""
     return X.career_totals(common.panel(spark, root), common.pair_scores(spark, root))
 
 
 def season_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """Top ten players per season in ppg, rpg and apg; ties can add rows."""
     return X.season_leaders(common.rates(spark, root))
 
 
 def score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate deciles of the standard fantasy score per season, for tiering players."""
     return X.score_quantiles(common.pair_scores(spark, root))
 
 
 def approx_season_players(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate count of distinct players per season over all stored rows."""
     return X.approx_season_players(tables.player_totals(spark, root).select("season", "player_id"))
 
 
 def age_curve_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares quadratic of ppg on age and the peak age it implies."""
     return X.age_curve_fit(feature_table(spark, root))
 
 
 def rule_set_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Fantasy score of each player-season under every rule set that has no repeated stat."""
     from hoopla.functions.scoring import SCORED_STATS
 
     cur = common.current_facts(spark, root, ["player_id"] + SCORED_STATS)
@@ -130,6 +156,7 @@ def rule_set_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def season_fantasy_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Rank of each player within the season by standard fantasy score; ties share a rank."""
     return R.season_fantasy_rank(common.pair_scores(spark, root))
 
 
@@ -150,34 +177,42 @@ def materialized_features(spark: SparkSession, root: str, extra: list[str] | Non
 
 
 def persistence_forecast(spark: SparkSession, root: str, split: int = FC.DEFAULT_SPLIT) -> DataFrame:
+    """Naive baseline: next season equals this one, so the predicted ppg change is zero."""
     return FC.persistence_forecast(feature_table(spark, root), split)
 
 
 def linear_forecast(spark: SparkSession, root: str, split: int = FC.DEFAULT_SPLIT) -> DataFrame:
+    """Least-squares forecast of next season's ppg change from rates, age and tenure."""
     return FC.linear_forecast(materialized_features(spark, root), split)
 
 
 def pct_change_forecast(spark: SparkSession, root: str, split: int = FC.DEFAULT_SPLIT) -> DataFrame:
+    """Least-squares forecasts of the percent change in ppg, rpg and apg."""
     return FC.pct_change_forecast(materialized_features(spark, root, extra=["pct_rpg", "pct_apg"]), split)
 
 
 def forest_forecast(spark: SparkSession, root: str, split: int = FC.DEFAULT_SPLIT) -> DataFrame:
+    """Random-forest forecast of next season's ppg change."""
     return FC.forest_forecast(materialized_features(spark, root), split)
 
 
 def boosted_forecast(spark: SparkSession, root: str, split: int = FC.DEFAULT_SPLIT) -> DataFrame:
+    """Gradient-boosted-trees forecast of next season's ppg change."""
     return FC.boosted_forecast(materialized_features(spark, root), split)
 
 
 def forest_importances(spark: SparkSession, root: str, split: int = FC.DEFAULT_SPLIT) -> DataFrame:
+    """Feature importances of the random-forest forecast (they sum to 1)."""
     return FC.forest_importances(materialized_features(spark, root), split)
 
 
 def trend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Per-player linear trend of ppg over the seasons so far, extended one season."""
     return FC.trend_forecast(common.rates(spark, root))
 
 
 def progression_classifier(spark: SparkSession, root: str, split: int = FC.DEFAULT_SPLIT) -> DataFrame:
+    """Random-forest classifier of next season's progression label with class probabilities."""
     return FC.progression_classifier(materialized_features(spark, root), split)
 
 
@@ -202,6 +237,7 @@ def model_evaluation(spark: SparkSession, root: str, split: int = FC.DEFAULT_SPL
 
 
 def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Walk-forward backtest: linear forecast versus no change for each split season."""
     return FC.rolling_backtest(materialized_features(spark, root))
 
 

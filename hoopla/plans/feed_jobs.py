@@ -28,18 +28,22 @@ def payload_triage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_pages(spark: SparkSession, root: str) -> DataFrame:
+    """For each season page: how many fetches landed and which one counts (the latest good fetch)."""
     return feed.latest_pages(tables.feed_pages(spark, root))
 
 
 def json_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """Every good fetch's records as typed rows, nested objects flattened, tagged with the requested season."""
     return feed.json_flatten(tables.feed_pages(spark, root))
 
 
 def feed_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Which record fields the feed sends per season, how often, and how often with a wrong type."""
     return feed.feed_field_profile(tables.feed_pages(spark, root))
 
 
 def recent_seasons(spark: SparkSession, root: str, as_of_year: int = DEFAULT_AS_OF_YEAR, n: int = 5) -> DataFrame:
+    """Stored rows of the n seasons before the as-of year (the filter reaches the scan)."""
     return ingest.recent_seasons(tables.player_totals(spark, root), as_of_year, n)
 
 
@@ -144,6 +148,7 @@ def feed_stream_ingest(spark: SparkSession, root: str, as_of_year: int = DEFAULT
 
 def stream_load_audit(spark: SparkSession, root: str, as_of_year: int = DEFAULT_AS_OF_YEAR,
                       store: str | None = None) -> DataFrame:
+    """Stream the landed pages and report fetches, good pages and fact rows per season."""
     paths = _stream_paths(spark, "stream_load_audit", store)
     source, glob = _landing(spark, root)
     FS.run_feed_stream(spark, source, paths, as_of_year, file_glob=glob)
@@ -152,6 +157,7 @@ def stream_load_audit(spark: SparkSession, root: str, as_of_year: int = DEFAULT_
 
 def stream_season_scores(spark: SparkSession, root: str, as_of_year: int = DEFAULT_AS_OF_YEAR,
                          store: str | None = None) -> DataFrame:
+    """Stream the landed pages and keep the season fantasy report current as pages replace each other."""
     paths = _stream_paths(spark, "stream_season_scores", store)
     rules = tables.scoring_rules(spark, root)
     source, glob = _landing(spark, root)
@@ -160,6 +166,7 @@ def stream_season_scores(spark: SparkSession, root: str, as_of_year: int = DEFAU
 
 
 def fetch_health_windows(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Stream the landed pages and count fetch outcomes per UTC hour of fetch time and season."""
     paths = _stream_paths(spark, "fetch_health_windows", store)
     target = join_path(paths.store, "fetch_health")
     source, glob = _landing(spark, root)
