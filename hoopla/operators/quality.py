@@ -112,27 +112,24 @@ def name_conflicts(current: DataFrame) -> DataFrame:
         .where(F.col("n_names") >= 2)
 
 
-def player_identity_links(current: DataFrame, max_iterations: int = 50, checkpoint_every: int = 3) -> DataFrame:
+def player_identity_links(current: DataFrame, max_iterations: int = 50) -> DataFrame:
     """Connected components of the id–name graph, labelled by the smallest id.
 
     Min-label propagation alternates between ids and names until no label
-    changes.  Each round is two partial aggregations and two joins; every
-    few rounds the labels are checkpointed to the shared checkpoint folder
-    so the plan does not grow with the number of rounds.
+    changes.  Each round is two partial aggregations and two joins, and its
+    labels (one row per id) are checkpointed to the shared checkpoint
+    folder, so the plan does not grow with the rounds and a lost executor
+    only replays the current round.
     """
     checkpoint_root(current.sparkSession)
-    edges = id_names(current, keep_null_names=False).persist()
-    labels = edges.select("player_id").distinct().withColumn("component", F.col("player_id")).persist()
-    for i in range(max_iterations):
+    edges = id_names(current, keep_null_names=False).checkpoint(eager=True)
+    labels = edges.select("player_id").distinct().withColumn("component", F.col("player_id"))
+    for _ in range(max_iterations):
         name_label = edges.join(labels, "player_id").groupBy("name").agg(F.min("component").alias("_nl"))
         new_labels = edges.join(name_label, "name").groupBy("player_id").agg(F.min("_nl").alias("component"))
-        if (i + 1) % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint()
-        else:
-            new_labels = new_labels.persist()
+        new_labels = new_labels.checkpoint(eager=True)
         changed = (new_labels.alias("n").join(labels.alias("o"), "player_id")
                    .where(F.col("n.component") != F.col("o.component")).limit(1).count())
-        labels.unpersist()
         labels = new_labels
         if changed == 0:
             break
