@@ -73,7 +73,26 @@ def usage_rate(current: DataFrame) -> DataFrame:
         (F.col("minutes_total") != 0) & (F.col("_tu") != 0),
         F.lit(100.0) * F.col("_u") * (F.col("_tm") / F.lit(5.0)) / (F.col("minutes_total") * F.col("_tu")),
     )
-    return joined.select("season", "source_ordinal", "player_id", "team", usg.cast("double").alias("usg_pct"))
+    return joined.select("season", "source_ordinal", "player_id", "team", "minutes_total",
+                         usg.cast("double").alias("usg_pct"))
+
+
+def player_season_usage(spell_usage: DataFrame) -> DataFrame:
+    """Minutes-weighted usage rate per player-season over the player's team spells.
+
+    Spells without a usage rate or without minutes are left out of the
+    average; ``spells`` counts the team spells, ``rated_minutes`` the
+    minutes behind the average.
+    """
+    rows = spell_usage.where(F.col("player_id").isNotNull())
+    rated = F.col("usg_pct").isNotNull() & (F.col("minutes_total") > 0)
+    agg = rows.groupBy("player_id", "season").agg(
+        F.count(F.lit(1)).cast("int").alias("spells"),
+        F.sum(F.when(rated, F.col("minutes_total"))).cast("bigint").alias("rated_minutes"),
+        F.sum(F.when(rated, F.col("usg_pct") * F.col("minutes_total"))).alias("_w"),
+    )
+    return agg.select("player_id", "season", "spells", "rated_minutes",
+                      F.when(F.col("rated_minutes") > 0, F.col("_w") / F.col("rated_minutes")).alias("usg_pct"))
 
 
 def current_bio(players: DataFrame) -> DataFrame:

@@ -41,7 +41,13 @@ def true_shooting(spark: SparkSession, root: str) -> DataFrame:
 def usage_rate(spark: SparkSession, root: str) -> DataFrame:
     """Usage rate of each team spell: the share of its team's possessions the player used while on court."""
     cols = ["player_id", "team", "minutes_total", "two_attempts", "three_attempts", "ft_attempts", "turnovers"]
-    return FE.usage_rate(common.current_facts(spark, root, cols))
+    return FE.usage_rate(common.current_facts(spark, root, cols)).drop("minutes_total")
+
+
+def player_season_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes-weighted usage rate of each player-season over its team spells, a candidate predictor."""
+    cols = ["player_id", "team", "minutes_total", "two_attempts", "three_attempts", "ft_attempts", "turnovers"]
+    return FE.player_season_usage(FE.usage_rate(common.current_facts(spark, root, cols)))
 
 
 def plus_minus(spark: SparkSession, root: str) -> DataFrame:
@@ -308,6 +314,15 @@ SELECT s.season, s.source_ordinal, s.player_id, s.team,
        THEN 100.0::DOUBLE * s.u * (t.tm / 5.0::DOUBLE) / (s.minutes_total * t.tu) END AS usg_pct
 FROM spells s JOIN team t ON s.team = t.team AND s.season = t.season"""
 
+PLAYER_SEASON_USAGE_SQL = USAGE_RATE_SQL.replace("SELECT s.season, s.source_ordinal, s.player_id, s.team,",
+                                                 "SELECT s.season, s.source_ordinal, s.player_id, s.team, s.minutes_total,")
+PLAYER_SEASON_USAGE_SQL = "WITH spell_usage AS (" + PLAYER_SEASON_USAGE_SQL + """)
+SELECT player_id, season, CAST(count(*) AS INTEGER) AS spells,
+  CAST(sum(minutes_total) FILTER (WHERE usg_pct IS NOT NULL AND minutes_total > 0) AS BIGINT) AS rated_minutes,
+  sum(usg_pct * minutes_total) FILTER (WHERE usg_pct IS NOT NULL AND minutes_total > 0)
+    / sum(minutes_total) FILTER (WHERE usg_pct IS NOT NULL AND minutes_total > 0) AS usg_pct
+FROM spell_usage WHERE player_id IS NOT NULL GROUP BY player_id, season"""
+
 TEAM_SEASON_TOTALS_SQL = "WITH " + common.CURRENT_ROWS_SQL + """
 SELECT team, season, count(*) AS rows, count(DISTINCT player_id) AS players,
   CAST(sum(minutes_total) AS BIGINT) AS minutes_total, CAST(sum(points) AS BIGINT) AS points,

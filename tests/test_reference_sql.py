@@ -27,6 +27,7 @@ CASES = {
     "career_gaps": (FJ.career_gaps, FJ.CAREER_GAPS_SQL),
     "career_context": (FJ.career_context, FJ.CAREER_CONTEXT_SQL),
     "usage_rate": (FJ.usage_rate, FJ.USAGE_RATE_SQL),
+    "player_season_usage": (FJ.player_season_usage, FJ.PLAYER_SEASON_USAGE_SQL),
     "team_season_totals": (FJ.team_season_totals, FJ.TEAM_SEASON_TOTALS_SQL),
     "season_fantasy_rank": (FJ.season_fantasy_rank, FJ.SEASON_FANTASY_RANK_SQL),
     "career_totals": (FJ.career_totals, FJ.CAREER_TOTALS_SQL),
