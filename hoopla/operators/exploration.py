@@ -164,3 +164,27 @@ def age_curve_fit(features: DataFrame) -> DataFrame:
     peak = F.when(F.col("b_2") < 0, -F.col("b_1") / (F.lit(2.0) * F.col("b_2")))
     return coefs.select(F.col("n").cast("bigint"), F.col("b_0").alias("intercept"), F.col("b_1").alias("b_age"),
                         F.col("b_2").alias("b_age2"), peak.alias("peak_age"))
+
+
+def rookie_class_report(features: DataFrame) -> DataFrame:
+    """Per rookie class (season of the rookie year): size, rookie-year rates and later progression.
+
+    ``share_progression_1`` is the share of label 3 (progression) for the
+    change from the rookie season to the next; ``share_progression_2`` the
+    same for the following change, counted over rookies whose second season
+    directly follows and has a label.  The second label comes from the
+    player's career window, whose partitions hold one row per season.
+    """
+    w = Window.partitionBy("player_id").orderBy("season")
+    follows = F.lead("season").over(w) == F.col("season") + 1
+    rows = features.select("*", F.when(follows, F.lead("label").over(w)).alias("_label_2"))
+    rookies = rows.where(F.col("stage") == "rookie")
+    def share(c: str):
+        return F.avg(F.when(F.col(c).isNotNull(), (F.col(c) == 3).cast("double")))
+
+    return rookies.groupBy("season").agg(
+        F.count(F.lit(1)).alias("rookies"),
+        F.avg("ppg").alias("mean_ppg"), F.avg("rpg").alias("mean_rpg"), F.avg("apg").alias("mean_apg"),
+        share("label").alias("share_progression_1"),
+        share("_label_2").alias("share_progression_2"),
+    )

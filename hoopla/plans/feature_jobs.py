@@ -122,6 +122,11 @@ def peak_age_by_position(spark: SparkSession, root: str) -> DataFrame:
     return X.peak_age_by_position(feature_table(spark, root))
 
 
+def rookie_class_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each rookie class: its size, rookie-year rates and how often it progressed in the next two seasons."""
+    return X.rookie_class_report(feature_table(spark, root))
+
+
 def team_season_totals(spark: SparkSession, root: str) -> DataFrame:
     """Team totals per season summed from the players' team spells (combined rows excluded)."""
     cols = ["player_id", "team", "minutes_total", "points", "rebounds", "assists", "turnovers"]
@@ -434,6 +439,19 @@ ranked AS (
 )
 SELECT position, age AS peak_age, n AS n_at_peak, m AS mean_ppg_at_peak FROM ranked WHERE rn = 1"""
 
+ROOKIE_CLASS_REPORT_SQL = _FEATURES + """,
+second AS (
+  SELECT f.player_id, f.season, n.label AS label_2
+  FROM features f LEFT JOIN features n ON n.player_id = f.player_id AND n.season = f.season + 1
+)
+SELECT f.season, count(*) AS rookies, avg(f.ppg) AS mean_ppg, avg(f.rpg) AS mean_rpg, avg(f.apg) AS mean_apg,
+  avg(CASE WHEN f.label IS NOT NULL THEN CASE WHEN f.label = 3 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END END)
+    AS share_progression_1,
+  avg(CASE WHEN s.label_2 IS NOT NULL THEN CASE WHEN s.label_2 = 3 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END END)
+    AS share_progression_2
+FROM features f JOIN second s ON s.player_id = f.player_id AND s.season = f.season
+WHERE f.stage = 'rookie' GROUP BY f.season"""
+
 PERSISTENCE_FORECAST_SQL = _FEATURES + """
 SELECT player_id, season, CASE WHEN ppg IS NOT NULL THEN 0.0::DOUBLE END AS prediction
 FROM features WHERE season >= 2020"""

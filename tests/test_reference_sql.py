@@ -29,6 +29,7 @@ CASES = {
     "usage_rate": (FJ.usage_rate, FJ.USAGE_RATE_SQL),
     "player_season_usage": (FJ.player_season_usage, FJ.PLAYER_SEASON_USAGE_SQL),
     "team_season_totals": (FJ.team_season_totals, FJ.TEAM_SEASON_TOTALS_SQL),
+    "rookie_class_report": (FJ.rookie_class_report, FJ.ROOKIE_CLASS_REPORT_SQL),
     "season_fantasy_rank": (FJ.season_fantasy_rank, FJ.SEASON_FANTASY_RANK_SQL),
     "career_totals": (FJ.career_totals, FJ.CAREER_TOTALS_SQL),
     "season_leaders": (FJ.season_leaders, FJ.SEASON_LEADERS_SQL),
