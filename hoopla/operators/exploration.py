@@ -179,6 +179,7 @@ def rookie_class_report(features: DataFrame) -> DataFrame:
     follows = F.lead("season").over(w) == F.col("season") + 1
     rows = features.select("*", F.when(follows, F.lead("label").over(w)).alias("_label_2"))
     rookies = rows.where(F.col("stage") == "rookie")
+
     def share(c: str):
         return F.avg(F.when(F.col(c).isNotNull(), (F.col(c) == 3).cast("double")))
 
