@@ -155,6 +155,15 @@ def stream_load_audit(spark: SparkSession, root: str, as_of_year: int = DEFAULT_
     return FS.stream_load_audit(spark, paths)
 
 
+def stream_quarantine_summary(spark: SparkSession, root: str, as_of_year: int = DEFAULT_AS_OF_YEAR,
+                              store: str | None = None) -> DataFrame:
+    """Stream the landed pages and count the quarantined fetches per season, outcome and HTTP status."""
+    paths = _stream_paths(spark, "stream_quarantine_summary", store)
+    source, glob = _landing(spark, root)
+    FS.run_feed_stream(spark, source, paths, as_of_year, file_glob=glob)
+    return FS.stream_quarantine_summary(spark, paths)
+
+
 def stream_season_scores(spark: SparkSession, root: str, as_of_year: int = DEFAULT_AS_OF_YEAR,
                          store: str | None = None) -> DataFrame:
     """Stream the landed pages and keep the season fantasy report current as pages replace each other."""

@@ -188,6 +188,17 @@ def stream_load_audit(spark: SparkSession, paths: FeedStreamPaths) -> DataFrame:
                       F.coalesce("records", F.lit(0)).cast("bigint").alias("records"))
 
 
+QUARANTINE_SCHEMA = ("batch_id bigint, page_id bigint, season int, page_no int, http_status int, "
+                     "fetched_at timestamp, error string, outcome string")
+
+
+def stream_quarantine_summary(spark: SparkSession, paths: FeedStreamPaths) -> DataFrame:
+    """Quarantined fetches per season, outcome and HTTP status, counted once per landed fetch."""
+    q = _read_or_empty(spark, paths.quarantine, QUARANTINE_SCHEMA)
+    return q.groupBy("season", "outcome", "http_status").agg(
+        F.count_distinct("page_id").cast("bigint").alias("fetches"))
+
+
 def read_stream_report(spark: SparkSession, paths: FeedStreamPaths) -> DataFrame:
     cols = report.REPORT_COLUMNS + ["fantasy_score"]
     df = spark.read.parquet(paths.report)

@@ -94,3 +94,14 @@ def test_stream_job_reads_a_folder_shaped_table(spark):
     got = feed_jobs.feed_stream_ingest(spark, work, store=os.path.join(work, "store"))
     want = ingest.ingest_rows(tables.feed_pages(spark, root), 2026)
     assert_same_rows(got.collect(), want.collect(), want.columns)
+
+
+def test_quarantine_summary_matches_batch_triage(spark):
+    root = data_dir("sf0.01")
+    got = {(r["season"], r["outcome"], r["http_status"]): r["fetches"]
+           for r in feed_jobs.stream_quarantine_summary(spark, root).collect()}
+    want = collections.Counter()
+    for r in feed.triage(tables.feed_pages(spark, root)).collect():
+        if r["outcome"] != feed.GOOD and 2021 <= r["season"] <= 2025:
+            want[(r["season"], r["outcome"], r["http_status"])] += 1
+    assert got == dict(want)
