@@ -43,7 +43,8 @@ def normalize_names_job(spark: SparkSession, root: str) -> DataFrame:
 
 def weighted_score(spark: SparkSession, root: str, rule_set: str = STANDARD_RULE_SET) -> DataFrame:
     """Score of every distinct stored fact row (all loads) under one rule set."""
-    facts = tables.player_totals(spark, root).dropDuplicates(["season", "source_ordinal", "loaded_at"])
+    keep = ["season", "source_ordinal", "loaded_at", "player_id"] + SCORED_STATS
+    facts = tables.player_totals(spark, root).select(*keep).dropDuplicates(["season", "source_ordinal", "loaded_at"])
     weights = rule_set_weights(tables.scoring_rules(spark, root), rule_set)
     return with_score(facts, weights).select("season", "source_ordinal", "loaded_at", "player_id", "fantasy_score")
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopla.functions.names import normalize_names
 from hoopla.functions.scoring import SCORED_STATS, STANDARD_RULE_SET, rule_set_weights
 from hoopla.plans.common import current_facts
+from hoopla.plans.report_jobs import REPORT_INPUT
 from hoopla.sources import tables
 
 _SCORE = " + ".join(f"coalesce(CAST({s} AS DOUBLE) * w.w_{s}, 0D)" for s in SCORED_STATS)
@@ -44,6 +45,6 @@ def sql_report(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
 
 def season_report_sql(spark: SparkSession, root: str, rule_set: str = STANDARD_RULE_SET) -> DataFrame:
     """The flagship season report, run as Spark SQL text."""
-    facts = normalize_names(current_facts(spark, root))
+    facts = normalize_names(current_facts(spark, root, REPORT_INPUT))
     weights = rule_set_weights(tables.scoring_rules(spark, root), rule_set)
     return sql_report(spark, SEASON_REPORT_SPARK_SQL, facts=facts, weights=weights)
