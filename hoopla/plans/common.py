@@ -33,7 +33,9 @@ def rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bio(spark: SparkSession, root: str) -> DataFrame:
-    return current_bio(tables.players(spark, root))
+    """Current bio per player, with only the fields the career context reads."""
+    cols = ["player_id", "updated_at", "birth_date", "position", "debut_season"]
+    return current_bio(tables.players(spark, root).select(*cols))
 
 
 def pair_scores(spark: SparkSession, root: str, rule_set: str = STANDARD_RULE_SET) -> DataFrame:
