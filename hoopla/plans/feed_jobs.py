@@ -97,7 +97,9 @@ def full_refresh(spark: SparkSession, root: str, as_of_year: int = DEFAULT_AS_OF
     rows = ingest.score_ingested(facts, rules)
     target = join_path(paths["report"], "run=" + _run_tag())
     ingest.publish_report(rows, target)
-    audit = spark.createDataFrame([(s, c) for s, c in sorted((counts or {}).items())], "season int, rows bigint")
+    per_season = [("season", s, c) for s, c in sorted((counts or {}).items())]
+    total = [("total", None, sum((counts or {}).values()))] if counts else []
+    audit = spark.createDataFrame(per_season + total, "scope string, season int, rows bigint")
     audit.write.mode("append").parquet(join_path(store, "load_audit"))
     return spark.read.parquet(target)
 

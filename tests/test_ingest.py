@@ -107,3 +107,18 @@ def test_player_table_upsert(spark, scratch_dir):
             latest[r["player_id"]] = r
     assert got.count() == len(latest)
     assert got.select("player_id").distinct().count() == len(latest)
+
+
+def test_full_refresh_publishes_and_records_counts(spark):
+    root = data_dir("sf0.01")
+    store = os.path.join(spark.conf.get("hoopla.store.dir"), "refresh-test")
+    published = feed_jobs.full_refresh(spark, root, store=store)
+    facts = ingest.read_facts(spark, ingest.store_paths(store)["facts"])
+    assert published.count() == ingest.score_ingested(facts, tables.scoring_rules(spark, root)).count()
+    audit = spark.read.parquet(os.path.join(store, "load_audit")).collect()
+    seasons = {r["season"]: r["rows"] for r in audit if r["scope"] == "season"}
+    assert sum(seasons.values()) == facts.count()
+    assert [r["rows"] for r in audit if r["scope"] == "total"] == [facts.count()]
+    feed_jobs.full_refresh(spark, root, store=store)
+    stored = spark.read.parquet(ingest.store_paths(store)["report"])
+    assert stored.count() == 2 * published.count()
