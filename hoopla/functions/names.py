@@ -7,20 +7,18 @@ characters (Cyrillic, Greek, punctuation) are kept and upper-cased.  Nothing
 is trimmed.
 
 Spark has no NFKD function, so the per-character result of the rule is
-precomputed with :mod:`unicodedata` at import time: characters that fold to
-one character go into a single ``translate`` map, characters that fold to
-several characters become ``replace`` calls guarded by one regular
-expression, and combining marks are deleted by ``translate``.  The work stays
-inside whole-stage code generation; no Python runs per row.
-
-Coverage is every code point below U+3000 plus the Latin and Armenian
-ligatures (U+FB00-U+FB17) and the full-width forms (U+FF00-U+FFEF).
-Compatibility expansions of Hangul syllables, CJK squared forms and Arabic
-presentation forms are not applied.
+precomputed with :mod:`unicodedata` at import time for all code points:
+characters that fold to one character go into a single ``translate`` map,
+common letters that fold to several are replaced one by one, rare ones are
+looked up per character, and combining marks are deleted by ``translate``.
+Hangul syllables are composed by a rule, so their parts are computed.  No
+Python runs per row.
 """
 
 from __future__ import annotations
 
+import json
+import sys
 import unicodedata
 
 from pyspark.sql import Column, DataFrame
@@ -44,14 +42,18 @@ QUOTE_SPELLINGS = {"’": "'", "‘": "'", "“": '"', "”": '"'}
 NULL_NAME = "NONE"
 
 # Small letters that gained capitals only in Unicode 16 (ƛ, ɤ, the Cyrillic
-# small tall te, s with diagonal stroke, small lambda).  Spark's case mapping
+# small tall te, s with diagonal stroke, small lambda, and the Garay letters).  Spark's case mapping
 # knows those capitals while the Unicode 15 rule followed here does not, so
 # these letters are kept as they are through upper-casing.
-KEEP_CASE = "\u019b\u0264\u1c8a\ua7cd\ua7db"
+KEEP_CASE = "\u019b\u0264\u1c8a\ua7cd\ua7db" + "".join(map(chr, range(0x10D70, 0x10D86)))
 _KEEP_PLACEHOLDERS = "".join(chr(0xE000 + i) for i in range(len(KEEP_CASE)))
 
 _SPECIAL = {**LETTER_SPELLINGS, **QUOTE_SPELLINGS}
-_RANGES = [(0x80, 0x3000), (0xFB00, 0xFB18), (0xFF00, 0xFFF0)]
+# Hangul syllables: first and last one, and their lead, vowel and tail parts in composition order.
+_SYLLABLES = (0xAC00, 0xD7A3)
+_LEADS, _VOWELS, _TAILS = (
+    [chr(first + i) for i in range(n)] for first, n in ((0x1100, 19), (0x1161, 21), (0x11A7, 28))
+)
 
 
 def fold_char(ch: str) -> str:
@@ -64,29 +66,28 @@ def fold_char(ch: str) -> str:
     return "".join(out)
 
 
-def _build_tables() -> tuple[str, str, str, list[tuple[str, str]]]:
+def _build_tables() -> tuple[str, str, list[tuple[str, str]]]:
     single_from, single_to, deleted, multi = [], [], [], []
-    for lo, hi in _RANGES:
-        for cp in range(lo, hi):
-            if 0xD800 <= cp < 0xE000:
-                continue
-            ch = chr(cp)
-            folded = fold_char(ch)
-            if folded == ch:
-                continue
-            if len(folded) == 1:
-                single_from.append(ch)
-                single_to.append(folded)
-            elif not folded:
-                deleted.append(ch)
-            else:
-                multi.append((ch, folded))
+    for cp in range(0x80, sys.maxunicode + 1):
+        if 0xD800 <= cp < 0xE000 or _SYLLABLES[0] <= cp <= _SYLLABLES[1]:
+            continue
+        ch = chr(cp)
+        folded = fold_char(ch)
+        if folded == ch:
+            continue
+        if len(folded) == 1:
+            single_from.append(ch)
+            single_to.append(folded)
+        elif not folded:
+            deleted.append(ch)
+        else:
+            multi.append((ch, folded))
     # translate() deletes matched characters that have no counterpart, so the
     # deleted ones go after the mapped ones.
-    return "".join(single_from + deleted), "".join(single_to), "".join(deleted), multi
+    return "".join(single_from + deleted), "".join(single_to), multi
 
 
-TRANSLATE_FROM, TRANSLATE_TO, DELETED_CHARS, EXPANSIONS = _build_tables()
+TRANSLATE_FROM, TRANSLATE_TO, EXPANSIONS = _build_tables()
 # Letters spelled out in names often get a short replace chain; the long
 # tail of compatibility expansions (ligatures, fractions, roman numerals,
 # enclosed letters) goes through a per-character map lookup that only runs
@@ -95,6 +96,15 @@ COMMON_EXPANSIONS = [(ch, out) for ch, out in EXPANSIONS if ch in LETTER_SPELLIN
 RARE_EXPANSIONS = [(ch, out) for ch, out in EXPANSIONS if ch not in LETTER_SPELLINGS]
 
 
+def _split_syllable(ch: Column) -> Column:
+    """Lead, vowel and tail of a Hangul syllable; NULL for other characters."""
+    at = F.ascii(ch) - _SYLLABLES[0]
+    part = lambda parts, n: F.element_at(F.lit(parts), (n + 1).cast("int"))
+    tail = F.when(at % 28 > 0, part(_TAILS, at % 28)).otherwise("")
+    whole = F.concat(part(_LEADS, F.floor(at / 588)), part(_VOWELS, F.floor(at % 588 / 28)), tail)
+    return F.when(F.ascii(ch).between(*_SYLLABLES), whole)
+
+
 def _contains_any(col: Column, pairs: list[tuple[str, str]]) -> Column:
     """True when ``col`` holds one of the pairs' characters (deleting them shortens it)."""
     chars = "".join(ch for ch, _ in pairs)
@@ -111,10 +121,13 @@ def clean_name(col: Column | str, null_as: str | None = NULL_NAME) -> Column:
     common = c
     for ch, folded in COMMON_EXPANSIONS:
         common = F.replace(common, F.lit(ch), F.lit(folded))
-    rare_map = F.create_map(*[F.lit(x) for pair in RARE_EXPANSIONS for x in pair])
-    spelled = F.array_join(F.transform(F.split(common, ""), lambda ch: F.coalesce(rare_map[ch], ch)), "")
-    expanded = F.when(_contains_any(c, EXPANSIONS), spelled).otherwise(c)
-    folded = F.translate(expanded, KEEP_CASE + TRANSLATE_FROM, _KEEP_PLACEHOLDERS + TRANSLATE_TO)
+    # one constant instead of thousands of literals
+    rare_map = F.from_json(F.lit(json.dumps(dict(RARE_EXPANSIONS))), "map<string,string>")
+    spelled = F.array_join(
+        F.transform(F.split(common, ""), lambda ch: F.coalesce(_split_syllable(ch), rare_map[ch], ch)), "")
+    expanded = F.when(_contains_any(c, EXPANSIONS) | c.rlike("[\\uAC00-\\uD7A3]"), spelled).otherwise(c)
+    kept = str.maketrans(KEEP_CASE, _KEEP_PLACEHOLDERS)
+    folded = F.translate(expanded, KEEP_CASE + TRANSLATE_FROM, _KEEP_PLACEHOLDERS + TRANSLATE_TO.translate(kept))
     unicode_path = F.translate(F.upper(folded), _KEEP_PLACEHOLDERS, KEEP_CASE)
     cleaned = F.when(F.length(c) == F.octet_length(c), F.upper(c)).otherwise(unicode_path)
     if null_as is None:

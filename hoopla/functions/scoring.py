@@ -30,12 +30,12 @@ def weight_column(stat: str) -> str:
 
 
 def distinct_rules(rules: DataFrame) -> DataFrame:
-    """Rules with exact copies (same set, stat and weight) counted once.
+    """Rules with exact copies (rows equal in every column) counted once.
 
-    A copy is a repeated load of the same rule, not a conflicting one; a
-    stat with two different weights is still a repeated stat.
+    A copy is a repeated load of the same rule.  Two rules for one stat that
+    differ in anything, if only in their time, are a repeated stat.
     """
-    return rules.select("rule_set", "stat", "weight").distinct()
+    return rules.distinct().select("rule_set", "stat", "weight")
 
 
 def rule_weights(rules: DataFrame, stats: Sequence[str] = SCORED_STATS) -> DataFrame:

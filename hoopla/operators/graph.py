@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopla.session import checkpoint_root
+
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Label every node of an edge table with the smallest node it is connected to.
@@ -16,6 +18,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     the graph, and the number of edges never grows.  Rounds go on until the edges stay the same.  Nodes with very
     many neighbours are only aggregated and joined, never gathered in one group.
     """
+    checkpoint_root(edges.sparkSession)
     ends = edges.select(F.col(left).alias("u"), F.col(right).alias("v")).dropna()
     nodes = ends.select(F.explode(F.array("u", "v")).alias("node")).distinct().checkpoint()
     links = ends.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
@@ -37,12 +40,12 @@ def _state(links: DataFrame) -> tuple:
 
 def _hang_larger(links: DataFrame) -> DataFrame:
     both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = both.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = both.groupBy("u").agg(F.min("v").alias("m")).checkpoint()  # so that a hub's join can be split
     kept = both.where("v > u").join(smallest, "u")
     return kept.select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
 
 
 def _hang_smaller(links: DataFrame) -> DataFrame:
-    smallest = links.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = links.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     moved = links.join(smallest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.union(smallest.select("u", F.col("m").alias("v"))).distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hoopla.functions.names import clean_name
 from hoopla.operators.panel import COMBINED_TEAM
-from hoopla.session import checkpoint_root
+from hoopla.operators.graph import connected_components
 
 
 def duplicate_rows_audit(facts: DataFrame) -> DataFrame:
@@ -112,28 +112,16 @@ def name_conflicts(current: DataFrame) -> DataFrame:
         .where(F.col("n_names") >= 2)
 
 
-def player_identity_links(current: DataFrame, max_iterations: int = 50) -> DataFrame:
+def player_identity_links(current: DataFrame) -> DataFrame:
     """Connected components of the id–name graph, labelled by the smallest id.
 
-    Min-label propagation alternates between ids and names until no label
-    changes.  Each round is two partial aggregations and two joins, and its
-    labels (one row per id) are checkpointed to the shared checkpoint
-    folder, so the plan does not grow with the rounds and a lost executor
-    only replays the current round.
+    Ids are linked through the cleaned names they share, over chains of any length.
     """
-    checkpoint_root(current.sparkSession)
-    edges = id_names(current, keep_null_names=False).checkpoint(eager=True)
-    labels = edges.select("player_id").distinct().withColumn("component", F.col("player_id"))
-    for _ in range(max_iterations):
-        name_label = edges.join(labels, "player_id").groupBy("name").agg(F.min("component").alias("_nl"))
-        new_labels = edges.join(name_label, "name").groupBy("player_id").agg(F.min("_nl").alias("component"))
-        new_labels = new_labels.checkpoint(eager=True)
-        changed = (new_labels.alias("n").join(labels.alias("o"), "player_id")
-                   .where(F.col("n.component") != F.col("o.component")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("identity components did not converge")
+    pairs = id_names(current, keep_null_names=False)
+    # The prefixes keep ids and names apart and sort ids first, so an id labels each component.
+    edges = pairs.select(F.concat(F.lit("i"), "player_id").alias("id"), F.concat(F.lit("n"), "name").alias("name"))
+    ids = connected_components(edges, "id", "name").where(F.col("node").startswith("i"))
+    labels = ids.select(F.expr("substring(node, 2)").alias("player_id"),
+                        F.expr("substring(component, 2)").alias("component")).checkpoint()
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
     return labels.join(sizes, "component").select("player_id", "component", "component_size")

@@ -46,7 +46,7 @@ def rank_within(df: DataFrame, group: str, value: str, partitions: int | None =
     local = ranged.mapInPandas(
         _local_counts(group, value),
         f"_pid int, {group} {gtype}, {value} {vtype}, _c bigint, _before_local bigint",
-    )
+    ).checkpoint(eager=True)  # read twice below, and partition numbers must be the same both times
     # Per partition and group: how many rows it holds.  At most partitions × groups rows.
     totals = local.groupBy("_pid", group).agg(F.sum("_c").alias("_t"))
     earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

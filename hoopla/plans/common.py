@@ -59,7 +59,7 @@ def _weights_sql(rule_set: str = STANDARD_RULE_SET) -> str:
     from hoopla.functions.scoring import SCORED_STATS
 
     cols = ",\n    ".join(f"max(CASE WHEN stat = '{s}' THEN weight END) AS w_{s}" for s in SCORED_STATS)
-    return (f"SELECT\n    {cols}\n  FROM (SELECT DISTINCT rule_set, stat, weight FROM scoring_rules) r"
+    return (f"SELECT\n    {cols}\n  FROM (SELECT rule_set, stat, weight FROM (SELECT DISTINCT * FROM scoring_rules)) r"
             f" WHERE rule_set = '{rule_set}'")
 
 

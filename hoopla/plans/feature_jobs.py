@@ -369,7 +369,7 @@ firsts AS (
         FROM current_rows WHERE player_id IS NOT NULL GROUP BY player_id, season) f
     ON c.season = f.season AND c.source_ordinal = f.source_ordinal
 ),
-rules AS (SELECT DISTINCT rule_set, stat, weight FROM scoring_rules),
+rules AS (SELECT rule_set, stat, weight FROM (SELECT DISTINCT * FROM scoring_rules)),
 valid AS (
   SELECT rule_set FROM rules GROUP BY rule_set HAVING count(stat) = count(DISTINCT stat)
 ),

@@ -69,15 +69,10 @@ def season_ingest(spark: SparkSession, root: str, as_of_year: int = DEFAULT_AS_O
 def report_publish(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Append the standard season report to the store's analytical area; return this run's rows."""
     store = store or fresh_run_dir(spark, "report_publish")
-    target = join_path(store, "analytics", "season_report", "run=" + _run_tag())
-    ingest.publish_report(season_report(spark, root, STANDARD_RULE_SET), target)
-    return spark.read.parquet(target)
-
-
-def _run_tag() -> str:
-    import uuid
-
-    return uuid.uuid4().hex
+    checkpoint_root(spark)
+    rows = season_report(spark, root, STANDARD_RULE_SET).checkpoint()
+    ingest.publish_report(rows, ingest.store_paths(store)["report"])
+    return rows
 
 
 def full_refresh(spark: SparkSession, root: str, as_of_year: int = DEFAULT_AS_OF_YEAR,
@@ -94,24 +89,25 @@ def full_refresh(spark: SparkSession, root: str, as_of_year: int = DEFAULT_AS_OF
                                   quarantine=paths["quarantine"])
     facts = ingest.read_facts(spark, paths["facts"])
     rules = ingest.read_rules_table(spark, paths["rules"])
-    rows = ingest.score_ingested(facts, rules)
-    target = join_path(paths["report"], "run=" + _run_tag())
-    ingest.publish_report(rows, target)
+    checkpoint_root(spark)
+    rows = ingest.score_ingested(facts, rules).checkpoint()
+    ingest.publish_report(rows, paths["report"])
     per_season = [("season", s, c) for s, c in sorted((counts or {}).items())]
     total = [("total", None, sum((counts or {}).values()))] if counts else []
     audit = spark.createDataFrame(per_season + total, "scope string, season int, rows bigint")
     audit.write.mode("append").parquet(join_path(store, "load_audit"))
-    return spark.read.parquet(target)
+    return rows
 
 
 def season_upsert(spark: SparkSession, root: str, as_of_year: int = DEFAULT_AS_OF_YEAR,
                   store: str | None = None) -> DataFrame:
-    """Seed the store's history from player_totals, then replace the seasons the feed delivered."""
+    """Replace the seasons the feed delivered in the store's history, which starts from player_totals."""
     store = store or fresh_run_dir(spark, "season_upsert")
     paths = ingest.store_paths(store)
-    ingest.seed_history(tables.player_totals(spark, root), paths["history"])
+    if not is_directory(spark, paths["history"]):
+        ingest.seed_history(tables.player_totals(spark, root), paths["history"])
     fresh = ingest.ingest_rows(tables.feed_pages(spark, root), as_of_year)
-    ingest.upsert_seasons(ingest.read_history(spark, paths["history"]), fresh, paths["history"])
+    ingest.upsert_seasons(fresh, paths["history"])
     return ingest.read_history(spark, paths["history"])
 
 
@@ -134,9 +130,7 @@ def _landing(spark: SparkSession, root: str) -> tuple[str, str | None]:
 
 
 def _stream_paths(spark: SparkSession, kind: str, store: str | None) -> FS.FeedStreamPaths:
-    store = store or fresh_run_dir(spark, kind)
-    ckpt = join_path(checkpoint_root(spark), "streams", store.rstrip("/").split("/")[-1])
-    return FS.FeedStreamPaths(store=store, checkpoint=ckpt)
+    return FS.FeedStreamPaths(store=store or fresh_run_dir(spark, kind))
 
 
 def feed_stream_ingest(spark: SparkSession, root: str, as_of_year: int = DEFAULT_AS_OF_YEAR,

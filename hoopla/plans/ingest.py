@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopla.functions.names import clean_name
-from hoopla.functions.scoring import STANDARD_RULE_SET, rule_set_weights
+from hoopla.functions.scoring import STANDARD_RULE_SET, distinct_rules, rule_set_weights
 from hoopla.operators import report
 from hoopla.schemas import INGESTED_FACTS, PLAYER_TOTALS, RULES_TABLE
 from hoopla.session import checkpoint_root, join_path
@@ -36,8 +36,8 @@ def recent_seasons(facts: DataFrame, as_of_year: int, n: int = 5) -> DataFrame:
 # ---------------------------------------------------------------- rules table
 
 def rules_for_set(rules: DataFrame, rule_set: str = STANDARD_RULE_SET) -> DataFrame:
-    return rules.where(F.col("rule_set") == F.lit(rule_set)).select(
-        F.col("stat").cast("string"), F.col("weight").cast("double")).distinct()
+    return distinct_rules(rules.where(F.col("rule_set") == F.lit(rule_set))).select(
+        F.col("stat").cast("string"), F.col("weight").cast("double"))
 
 
 def load_scoring_rules(rules: DataFrame, target: str, rule_set: str = STANDARD_RULE_SET) -> int:
@@ -138,10 +138,9 @@ def season_counts(facts: DataFrame) -> dict[int, int]:
 
 # ---------------------------------------------------------------- season upsert
 
-def upsert_seasons(history: DataFrame, fresh: DataFrame, target: str, loaded_at: _dt.datetime | None = None) -> list[int]:
+def upsert_seasons(fresh: DataFrame, target: str, loaded_at: _dt.datetime | None = None) -> None:
     """Replace, in the fact history at ``target``, only the seasons present in ``fresh``.
 
-    ``history`` must be the table at ``target`` (or the rows to seed it).
     Fresh rows take the history's columns, with ``minutes_total`` NULL and
     one ``loaded_at`` for the run.  The write uses dynamic partition
     overwrite, so untouched seasons keep their files; repeating the same
@@ -154,10 +153,8 @@ def upsert_seasons(history: DataFrame, fresh: DataFrame, target: str, loaded_at:
          else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in PLAYER_TOTALS.fields
     ])
-    seasons = sorted(r["season"] for r in conformed.select("season").distinct().collect())
     (conformed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("season").parquet(target))
-    return seasons
 
 
 def seed_history(facts: DataFrame, target: str) -> None:

@@ -98,7 +98,7 @@ SELECT rule_set,
   CAST(count(*) FILTER (WHERE stat NOT IN (""" + ", ".join(f"'{st}'" for st in SCORED_STATS) + """)) AS INTEGER)
     AS ignored_rules,
   count(stat) > count(DISTINCT stat) AS has_duplicates
-FROM (SELECT DISTINCT rule_set, stat, weight FROM scoring_rules) r GROUP BY rule_set
+FROM (SELECT rule_set, stat, weight FROM (SELECT DISTINCT * FROM scoring_rules)) r GROUP BY rule_set
 """
 
 PLAYER_SEASON_DEDUP_SQL = ("WITH " + CURRENT_ROWS_SQL + """,

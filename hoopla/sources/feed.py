@@ -44,6 +44,8 @@ RECORD_FIELDS = [
     ("onCourt.for", "on_court_for", "bigint"),
     ("onCourt.against", "on_court_against", "bigint"),
 ]
+# Text of a number; Java would also read "12f", "0x1p3" and "NaN" as doubles.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 NESTED_OBJECTS = ["bio", "onCourt"]
 FLAT_COLUMNS = ["player_id", "player_name", "team", "age", "position", "games", "minutes_pg", "points",
                 "two_made", "two_attempts", "three_made", "three_attempts", "ft_made", "ft_attempts",
@@ -52,15 +54,25 @@ FLAT_COLUMNS = ["player_id", "player_name", "team", "age", "position", "games",
 
 
 def parsed_body(body: Column | str = "body") -> Column:
+    """The body as one JSON value; NULL when it is not exactly one complete value.
+
+    Spark's parser stops at the end of the first value and ignores what
+    follows.  So the body is parsed as the first element of an array whose
+    last element is a checksum of the body: only a single complete value
+    leaves that checksum in second place.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(b)
+    mark = F.xxhash64(b).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), b, F.lit(',"'), mark, F.lit('"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == mark, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def outcome_expr(status: Column, error: Column, doc: Column) -> Column:
     """Status and error decide first; then the body must be one JSON value; then emptiness."""
     failed = status.isNull() | (status < 200) | (status > 299) | error.isNotNull()
     kind = F.schema_of_variant(doc)
-    empty = F.is_variant_null(doc) | (kind == F.lit("ARRAY<VOID>")) | (kind == F.lit("OBJECT<>"))
+    no_items = F.size(F.try_variant_get(doc, "$", "array<variant>")) == 0
+    empty = F.is_variant_null(doc) | F.coalesce(no_items, F.lit(False)) | (kind == F.lit("OBJECT<>"))
     return (F.when(failed, F.lit(FAILED))
             .when(doc.isNull(), F.lit(MALFORMED))
             .when(empty, F.lit(EMPTY))
@@ -76,6 +88,8 @@ def records_expr(doc: Column) -> Column:
 
 def triage(pages: DataFrame) -> DataFrame:
     """Add ``outcome`` and ``records`` (record count of good fetches) to each landed fetch."""
+    # A record that names a field twice is still a record; the last value counts.
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = parsed_body("body")
     with_doc = pages.withColumn("_doc", doc)
     outcome = outcome_expr(F.col("http_status"), F.col("error"), F.col("_doc"))
@@ -143,12 +157,12 @@ def typed_field(rec: Column, path: str, dtype: str) -> Column:
         nested = F.when(maybe_nested, kind.startswith("OBJECT") | kind.startswith("ARRAY")).otherwise(F.lit(False))
         return F.when(~nested, text)
     is_bool = text.isin("true", "false") & F.try_variant_get(rec, p, "boolean").isNotNull()
-    d = F.when(~is_bool, F.try_variant_get(rec, p, "double"))
+    d = F.when(~is_bool & text.rlike(NUMBER), F.try_variant_get(rec, p, "double"))
     if dtype == "double":
         return d
     exact = F.try_variant_get(rec, p, dtype)
     integral = d.isNotNull() & (d == F.floor(d))
-    return F.when(integral, F.coalesce(exact, d.cast(dtype)))
+    return F.when(integral, F.coalesce(exact, F.when(F.abs(d) < 2.0**63, d.try_cast(dtype))))
 
 
 TOP_FIELDS = sorted({path.split(".")[0] for path, _, _ in RECORD_FIELDS} | {"season"})

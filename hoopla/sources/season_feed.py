@@ -19,14 +19,13 @@ from __future__ import annotations
 import datetime as _dt
 import urllib.error
 import urllib.request
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from hoopla.schemas import FEED_PAGES
 
-PAGE_ID_STRIDE = 100_000
-
 
 def parse_seasons(spec: str) -> list[int]:
     out: list[int] = []
@@ -76,7 +75,7 @@ class SeasonFeedReader(DataSourceReader):
     def read(self, partition: PageRequest):
         fetched_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         status, body, error = fetch(partition.url, self.timeout)
-        page_id = partition.season * PAGE_ID_STRIDE + partition.page_no
+        page_id = uuid.uuid4().int >> 65  # every fetch has an id of its own
         yield (page_id, partition.season, partition.page_no, partition.url, status, fetched_at, body, error)
 
 

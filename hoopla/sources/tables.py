@@ -14,7 +14,7 @@ def table_path(root: str, name: str) -> str:
     return join_path(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread_scan: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` and conform it to the declared schema.
 
     Columns are selected and cast by name, so a file with extra or reordered
@@ -22,8 +22,7 @@ def read_table(spark: SparkSession, root: str, name: str, spread_scan: bool = Fa
     Casting happens above the scan, so filters and column pruning still
     reach the parquet reader.
     """
-    out = conform(spark.read.parquet(table_path(root, name)), TABLES[name])
-    return spread(out) if spread_scan else out
+    return conform(spark.read.parquet(table_path(root, name)), TABLES[name])
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -55,28 +54,12 @@ def union_seasons(frames: list[DataFrame], schema: StructType) -> DataFrame:
     return out
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it yields fewer tasks than cores.
-
-    Used for landed feed pages, whose parsing dominates: a landing file
-    stored as one row group would otherwise be parsed by one task.
-    Well-split inputs (the normal case for large landings) pass through
-    unchanged.  Filters and column pruning still reach the scan below the
-    repartition.  Fact tables are not spread: their first step is a partial
-    aggregation that is cheaper than an extra exchange.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def player_totals(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "player_totals")
 
 
 def feed_pages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "feed_pages", spread_scan=True)
+    return read_table(spark, root, "feed_pages")
 
 
 def players(spark: SparkSession, root: str) -> DataFrame:

@@ -3,17 +3,18 @@
 Landed fetches are read as a file stream with a declared schema and handled
 in ``foreachBatch``.  Each page (season, page_no) keeps the good fetch with
 the greatest (fetched_at, page_id); a batch only replaces pages whose
-candidate beats the stored one, by dynamic partition overwrite of those
-pages' partitions.  Replaying a batch after a failure rewrites the same
-partitions with the same rows, so restarts neither lose nor repeat rows.
-Progress lives in a checkpoint below the cluster's shared checkpoint folder.
+candidate beats the stored one.  Pages are stored in ranges of
+``PAGES_PER_RANGE`` per season, and a batch rewrites the ranges it touches.
+The list of chosen pages is written last: a batch that stopped before that is
+done again in full, with the same rows, so restarts neither lose nor repeat
+rows.  Progress is kept in the store, next to the tables it belongs to.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopla.functions.names import clean_name
@@ -25,14 +26,18 @@ from hoopla.session import checkpoint_root, join_path
 from hoopla.sources import feed
 
 PAGE_KEY = ["season", "page_no"]
+PAGES_PER_RANGE = 1000
 
 
 @dataclass
 class FeedStreamPaths:
-    """Tables one feed stream maintains below a store root, and its checkpoint."""
+    """Tables one feed stream maintains below a store root, and the stream's progress."""
 
     store: str
-    checkpoint: str
+
+    @property
+    def checkpoint(self) -> str:
+        return join_path(self.store, "_progress")
 
     @property
     def facts(self) -> str:
@@ -56,6 +61,8 @@ class FeedStreamPaths:
 
 
 CHOSEN_SCHEMA = "season int, page_no int, fetched_at timestamp, page_id bigint"
+STREAM_FACTS_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in INGESTED_FACTS.fields) + \
+    ", chosen_fetched_at timestamp, chosen_page_id bigint, page_no int, page_range int"
 FETCH_COUNT_SCHEMA = "batch_id bigint, season int, fetches bigint"
 
 
@@ -111,19 +118,11 @@ class FeedUpserter:
             .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "season", "fetches")
         (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(p.fetches))
-        window = batch.where(F.col("season").between(self.lo, self.hi)).persist()
-        try:
-            self._process(spark, window, batch_id)
-        finally:
-            window.unpersist()
-
-    def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        p = self.paths
-
-        t = feed.triage(batch)
+        # Bodies are left out of what is kept; those of chosen fetches are read again.
+        known = ["page_id", *PAGE_KEY, "http_status", "fetched_at", "error", "outcome"]
+        t = feed.triage(batch).select(*known).checkpoint(eager=True)
         (t.where(F.col("outcome") != feed.GOOD)
-         .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "page_id", "season", "page_no", "http_status",
-                 "fetched_at", "error", "outcome")
+         .select(F.lit(batch_id).cast("bigint").alias("batch_id"), *known)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(p.quarantine))
 
@@ -138,27 +137,40 @@ class FeedUpserter:
         newer = newer.checkpoint(eager=True)
         if newer.isEmpty():
             return
-        winners = batch.join(newer.select("page_id"), "page_id", "left_semi")
-        rows = _batch_rows(winners)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("season", "page_no").parquet(p.facts))
-        merged = stored.select(*PAGE_KEY, "fetched_at", "page_id").join(
-            newer.select(*PAGE_KEY), PAGE_KEY, "left_anti").unionByName(newer)
-        affected = newer.select("season").distinct()
-        merged = merged.join(affected, "season", "left_semi").checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("season").parquet(p.chosen))
+        self._replace_facts(batch, newer.where(F.col("season").between(self.lo, self.hi)))
         if self.rules is not None:
-            facts = read_stream_facts(spark, p).join(affected, "season", "left_semi")
+            seasons = newer.select("season").distinct()
+            facts = read_stream_facts(spark, p).join(seasons, "season", "left_semi")
             scored = report.season_report(facts, rule_set_weights(self.rules, self.rule_set), sort=False)
             (scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("season").parquet(p.report))
+        self._remember(stored, newer)
+
+    def _replace_facts(self, batch: DataFrame, newer: DataFrame) -> None:
+        """Put the records of newly chosen fetches in place of their pages' earlier ones."""
+        rows = _batch_rows(batch.join(newer.select("page_id"), "page_id", "left_semi"))
+        stored = _read_or_empty(batch.sparkSession, self.paths.facts, STREAM_FACTS_SCHEMA)
+        touched = newer.select("season", _page_range()).distinct()
+        kept = stored.join(touched, ["season", "page_range"], "left_semi").join(newer.select(*PAGE_KEY), PAGE_KEY, "left_anti")
+        merged = kept.unionByName(rows.withColumn("page_range", _page_range())).checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("season", "page_range").parquet(self.paths.facts))
+
+    def _remember(self, stored: DataFrame, newer: DataFrame) -> None:
+        """Write the chosen fetches of the seasons that changed; this completes a batch."""
+        merged = stored.select(*PAGE_KEY, "fetched_at", "page_id").join(
+            newer.select(*PAGE_KEY), PAGE_KEY, "left_anti").unionByName(newer)
+        merged = merged.join(newer.select("season").distinct(), "season", "left_semi").checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("season").parquet(self.paths.chosen))
+
+
+def _page_range() -> Column:
+    return F.floor(F.col("page_no") / PAGES_PER_RANGE).cast("int").alias("page_range")
 
 
 def read_stream_facts(spark: SparkSession, paths: FeedStreamPaths) -> DataFrame:
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in INGESTED_FACTS.fields) + \
-        ", chosen_fetched_at timestamp, chosen_page_id bigint, page_no int"
-    return _read_or_empty(spark, paths.facts, schema).select(*INGESTED_FACTS.fieldNames())
+    return _read_or_empty(spark, paths.facts, STREAM_FACTS_SCHEMA).select(*INGESTED_FACTS.fieldNames())
 
 
 def run_feed_stream(spark: SparkSession, source: str, paths: FeedStreamPaths, as_of_year: int = 2026,
@@ -237,13 +249,12 @@ def run_fetch_health(spark: SparkSession, source: str, target: str, checkpoint:
         checkpoint_root(s)
         schema = "window_start timestamp, season int, fetches bigint, good bigint, empty bigint, " \
                  "malformed bigint, failed bigint"
-        old = _read_or_empty(s, target, schema + ", hour_date date").drop("hour_date")
+        days = batch.select(F.to_date("window_start").alias("hour_date")).distinct()
+        old = _read_or_empty(s, target, schema + ", hour_date date").join(days, "hour_date", "left_semi").drop("hour_date")
         keep = old.join(batch.select("window_start", "season"), ["window_start", "season"], "left_anti")
         merged = keep.unionByName(batch.select(*HEALTH_COLUMNS)).withColumn(
             "hour_date", F.to_date("window_start")).checkpoint(eager=True)
-        affected = batch.select(F.to_date("window_start").alias("hour_date")).distinct()
-        (merged.join(affected, "hour_date", "left_semi").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("hour_date").parquet(target))
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour_date").parquet(target))
 
     stream = fetch_health_stream(read_page_stream(spark, source, max_files_per_trigger, file_glob))
     query = (stream.writeStream.outputMode("update").foreachBatch(upsert)

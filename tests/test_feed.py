@@ -210,3 +210,28 @@ def test_field_profile_matches_python(spark):
     got = {(r["season"], r["field"]): (r["records"], r["present"], r["non_null"], r["wrong_type"])
            for r in feed_jobs.feed_field_profile(spark, data_dir(folder)).collect()}
     assert got == want
+
+
+def test_bodies_have_to_be_one_complete_value(spark):
+    bodies = {  # made-up bodies and what they are
+        '[{"playerId":"a"}]<html>': "malformed", '{"a":1}{"b":2}': "malformed", "[]]": "malformed", "1,2": "malformed",
+        '{"a":1},"x":{"b":2}': "malformed", "": "malformed", " ": "malformed", '[{"a":1}],': "malformed",
+        "[null]": "good", '{"playerId":"a","playerId":"b"}': "good", ' [{"a":1}]\n': "good",
+        "[]": "empty", " {} ": "empty", "null": "empty",
+    }
+    pages = spark.createDataFrame(
+        [(i, 2025, 1, 200, None, b) for i, b in enumerate(bodies)],
+        "page_id long, season int, page_no int, http_status int, error string, body string")
+    got = {list(bodies)[r["page_id"]]: r["outcome"] for r in feed.payload_triage(pages).collect()}
+    assert got == bodies
+
+
+def test_odd_numbers_give_null_instead_of_failing(spark):
+    values = {"3000000000": None, '"12f"': None, '"1d"': None, '"12"': 12, "12.0": 12, '"NaN"': None, "true": None}
+    record = lambda v: '{"bio":{"age":%s},"points":%s}' % (v, v)
+    body = "[" + ",".join(map(record, values)) + ',{"points":9223372036854775808},{"points":9223372036854775807}]'
+    pages = spark.createDataFrame([(1, 2025, 1, 200, None, body)],
+                                  "page_id long, season int, page_no int, http_status int, error string, body string")
+    rows = feed.json_flatten(pages).orderBy("record_index").collect()
+    assert [r["age"] for r in rows][:-2] == list(values.values())
+    assert [r["points"] for r in rows] == [3000000000, *list(values.values())[1:], None, 9223372036854775807]

@@ -87,7 +87,7 @@ def test_upsert_replaces_only_delivered_seasons_and_repeats_cleanly(spark):
     assert merged.where(F.col("season").isin(list(delivered)) & F.col("minutes_total").isNotNull()).count() == 0
     history = ingest.store_paths(store)["history"]
     before = merged.drop("loaded_at").collect()
-    ingest.upsert_seasons(ingest.read_history(spark, history), fresh, history)
+    ingest.upsert_seasons(fresh, history)
     after = ingest.read_history(spark, history).drop("loaded_at").collect()
     assert_same_rows(after, before)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -56,3 +58,13 @@ def test_spark_matches_python_rule_and_is_idempotent(spark, names):
 
 def test_accents_and_case_of_latin_letters_do_not_matter():
     assert clean_name_python("José Müller") == clean_name_python("JOSE MULLER") == "JOSE MULLER"
+
+
+def test_every_code_point_follows_the_python_rule(spark):
+    private = range(0xE000, 0xE100)  # used as stand-ins while cleaning
+    points = [p for p in range(1, 0x110000) if not 0xD800 <= p < 0xE000 and p not in private]
+    points = [p for p in points if unicodedata.category(chr(p)) != "Cn" or p % 500 == 0]
+    rows = spark.createDataFrame([(f"x{chr(p)}y",) for p in points], "raw string").repartition(8)
+    wrong = [r["raw"] for r in rows.select("raw", clean_name("raw").alias("name")).collect()
+             if r["name"] != clean_name_python(r["raw"])]
+    assert wrong == []

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from hoopla.plans import feed_jobs, ingest
 from hoopla.plans.ingest import score_ingested
@@ -35,7 +36,7 @@ def test_stream_matches_batch_and_resumes(spark):
     work = tempfile.mkdtemp(prefix="stream-")
     landing = os.path.join(work, "landing")
     os.makedirs(landing)
-    paths = FS.FeedStreamPaths(store=os.path.join(work, "store"), checkpoint=os.path.join(work, "ckpt"))
+    paths = FS.FeedStreamPaths(store=os.path.join(work, "store"))
     rules = tables.scoring_rules(spark, root)
 
     land(landing, table, parts[:3])
@@ -102,6 +103,30 @@ def test_quarantine_summary_matches_batch_triage(spark):
            for r in feed_jobs.stream_quarantine_summary(spark, root).collect()}
     want = collections.Counter()
     for r in feed.triage(tables.feed_pages(spark, root)).collect():
-        if r["outcome"] != feed.GOOD and 2021 <= r["season"] <= 2025:
+        if r["outcome"] != feed.GOOD:
             want[(r["season"], r["outcome"], r["http_status"])] += 1
     assert got == dict(want)
+
+
+def test_a_stopped_batch_is_finished_and_progress_belongs_to_the_store(spark, monkeypatch):
+    root = data_dir("sf0.001")
+    table = pq.read_table(f"{root}/feed_pages.parquet")
+    work = tempfile.mkdtemp(prefix="stopped-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    land(landing, table, [list(range(table.num_rows))])
+    rules = tables.scoring_rules(spark, root)
+    paths = FS.FeedStreamPaths(store=os.path.join(work, "a", "store"))
+    with monkeypatch.context() as patch:
+        patch.setattr(FS.report, "season_report", lambda *_, **__: 1 / 0)
+        with pytest.raises(Exception):
+            FS.run_feed_stream(spark, landing, paths, 2026, rules=rules)
+    FS.run_feed_stream(spark, landing, paths, 2026, rules=rules)
+    batch = ingest.ingest_rows(tables.feed_pages(spark, root), 2026)
+    want = score_ingested(batch, rules)
+    assert_same_rows(FS.read_stream_report(spark, paths).collect(), want.collect(), want.columns)
+    # another store whose folder has the same last name starts from nothing
+    other = FS.FeedStreamPaths(store=os.path.join(work, "b", "store"))
+    FS.run_feed_stream(spark, landing, other, 2026)
+    assert sum(r["fetches"] for r in FS.stream_load_audit(spark, other).collect()) == table.num_rows
+    assert sum(r["fetches"] for r in FS.stream_load_audit(spark, paths).collect()) == table.num_rows
