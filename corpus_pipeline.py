@@ -20,6 +20,7 @@ BROADCAST_KEYS = 1_000_000
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Documents whose ``doc_id`` is not among the dropped ones."""
+    checkpoint_root(docs.sparkSession)
     keys = dropped.select("doc_id").distinct().checkpoint()
     return docs.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, "doc_id", "left_anti").select(docs.columns)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hoopla.llm.key_filter import KeyFilter
 from hoopla.llm.word_arrays import WORDS_PER_SHINGLE, batch_words, map_texts, shingles
+from hoopla.session import checkpoint_root
 
 #: Share of an item's words that tiles have to cover.
 MIN_COVERED = 0.5
@@ -152,6 +153,7 @@ def find_contamination(
     lower-cased runs of letters and digits; an item of fewer than five words has to occur as a whole.  Null and
     empty texts match nothing, and repeated rows of either table give equal pairs once.
     """
+    checkpoint_root(documents.sparkSession)
     words = _item_words(items, item_key, item_text).checkpoint()
     # A pair needs at least ``needed`` common seeds, so one of the item's rarest seeds must be among them: common
     # phrases never bring documents and items together on their own.

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from hoopla.llm.key_filter import KeyFilter
 from hoopla.llm.word_arrays import Words, batch_words, map_texts, mix, shingles
 from hoopla.operators.graph import connected_components
+from hoopla.session import checkpoint_root
 
 SIMILARITY = 0.8
 TARGET_RECALL = 0.99
@@ -256,6 +257,7 @@ def link_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
     lower-cased runs of letters and digits; a text of fewer than five words has one shingle.  Null texts and texts
     without words are linked to nothing.  Rows that repeat a key count as documents of their own.
     """
+    checkpoint_root(documents.sparkSession)
     described = describe_sets(documents, key, text, runs_needed(SIMILARITY, TARGET_RECALL)).checkpoint()
     classes = described.where("set_id is not null").groupBy("set_id")
     classes = classes.agg(
@@ -263,17 +265,18 @@ def link_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
     ).checkpoint()
 
     met = classes.select("set_id", F.explode("buckets").alias("bucket"))
-    shared = met.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    # Counts are materialised before they are joined, so that Spark can split a hot bucket's or group's join.
+    shared = met.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").checkpoint()
     members = met.join(shared, "bucket").join(classes.select("set_id", "samples"), "set_id")
     buckets = split_buckets(members)
     parts = buckets.where("not split").drop("split")
     again = buckets.where("split").drop("split", "members").checkpoint()
-    sizes = again.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    sizes = again.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").checkpoint()
     parts = parts.unionByName(again.join(sizes, "bucket"))
     likely = map_groups(in_blocks(parts, "bucket", "members"), "part", _alike, "a binary, b binary")
     groups = connected_components(likely.distinct(), "a", "b").withColumnRenamed("node", "set_id").checkpoint()
 
-    sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("members")).checkpoint()
     candidates = groups.join(sizes, "component").join(classes.select("set_id", "first_key", "copies"), "set_id").checkpoint()
     compared = map_groups(
         in_blocks(candidates.join(_full_sets(documents, candidates, key, text), "set_id"), "component", "members"),
@@ -283,7 +286,7 @@ def link_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
     linked = connected_components(compared.where("set_id <> root"), "set_id", "root").withColumnRenamed("node", "set_id")
     found = classes.select("set_id", "first_key", "copies").join(links, "set_id", "left").join(linked, "set_id", "left")
     found = found.withColumn("component", F.coalesce("component", "set_id")).checkpoint()
-    named = found.groupBy("component").agg(F.min("first_key").alias("class_id"))
+    named = found.groupBy("component").agg(F.min("first_key").alias("class_id")).checkpoint()
     found = found.join(named, "component").select(
         "set_id", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     )
