@@ -64,7 +64,8 @@ def line_features(column: pa.Array) -> Lines:
     size = np.add.reduceat((VISIBLE[data] != 0).astype(np.int32), start)
     own = np.empty((n, len(LINE_FEATURES)))
     for k, members in enumerate(_CLASSES.values()):
-        own[:, k] = np.add.reduceat(members[data].astype(np.int32), start) / size
+        # the root makes small shares count: a tenth of symbols is already much
+        own[:, k] = np.sqrt(np.minimum(1.0, np.add.reduceat(members[data].astype(np.int32), start) / size))
     again = np.zeros(len(line), np.int64)
     again[1:] = (words.hashes[1:] == words.hashes[:-1]) & (line[1:] == line[:-1])
     own[:, -4] = np.bincount(line, again, n) / counts
@@ -145,7 +146,7 @@ def document_scores(model: QualityModel, lines: Lines) -> np.ndarray:
     return out
 
 
-def fit_quality(lines: Lines, labels: np.ndarray, rounds: int = 300, penalty: float = 1e-3) -> QualityModel:
+def fit_quality(lines: Lines, labels: np.ndarray, rounds: int = 300, penalty: float = 1e-4) -> QualityModel:
     """Maximise the likelihood of the line labels by gradient steps of adaptive size."""
     model = QualityModel(np.zeros(N_FEATURES), np.zeros((2, 2)))
     counts = np.diff(lines.first)
