@@ -159,9 +159,13 @@ def _sql_literal(text: str) -> str:
 
 
 def clean_name_sql(column: str, null_as: str = NULL_NAME) -> str:
-    """The cleaning rule as a DuckDB SQL expression, for reference queries."""
+    """The cleaning rule as a DuckDB SQL expression, for reference queries.
+
+    Characters from U+3000 on that fold to several are left out, since DuckDB
+    limits how deep an expression can be.
+    """
     expr = column
-    for ch, folded in EXPANSIONS:
+    for ch, folded in (pair for pair in EXPANSIONS if pair[0] < "\u3000"):
         expr = f"replace({expr}, {_sql_literal(ch)}, {_sql_literal(folded)})"
     expr = f"upper(translate({expr}, {_sql_literal(TRANSLATE_FROM)}, {_sql_literal(TRANSLATE_TO)}))"
     return f"coalesce({expr}, {_sql_literal(null_as)})"

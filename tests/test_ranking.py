@@ -23,3 +23,15 @@ def test_rank_matches_brute_force(spark):
         size = sum(1 for _, g2, _ in present if g2 == g)
         want[i] = (1 + greater, size)
     assert got == want
+
+
+def test_ranks_do_not_depend_on_reused_exchanges(spark):
+    rows = spark.range(3000).selectExpr("id % 3 AS season", "id % 700 AS value").repartition(4)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = rank_within(rows, "season", "value", partitions=7).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    values = {s: [r["value"] for r in got if r["season"] == s] for s in range(3)}
+    assert len(got) == 3000
+    assert all(r["rank"] == 1 + sum(v > r["value"] for v in values[r["season"]]) for r in got)
