@@ -121,11 +121,12 @@ def clean_name(col: Column | str, null_as: str | None = NULL_NAME) -> Column:
     common = c
     for ch, folded in COMMON_EXPANSIONS:
         common = F.replace(common, F.lit(ch), F.lit(folded))
-    # one constant instead of thousands of literals
+    # One constant instead of thousands of literals; the outer transform reads it once per name, not per character.
     rare_map = F.from_json(F.lit(json.dumps(dict(RARE_EXPANSIONS))), "map<string,string>")
-    spelled = F.array_join(
-        F.transform(F.split(common, ""), lambda ch: F.coalesce(_split_syllable(ch), rare_map[ch], ch)), "")
-    expanded = F.when(_contains_any(c, EXPANSIONS) | c.rlike("[\\uAC00-\\uD7A3]"), spelled).otherwise(c)
+    spelled = F.transform(F.array(rare_map), lambda table: F.array_join(
+        F.transform(F.split(common, ""), lambda ch: F.coalesce(_split_syllable(ch), table[ch], ch)), ""))[0]
+    rare = _contains_any(common, RARE_EXPANSIONS) | common.rlike("[\\uAC00-\\uD7A3]")
+    expanded = F.when(rare, spelled).otherwise(common)
     kept = str.maketrans(KEEP_CASE, _KEEP_PLACEHOLDERS)
     folded = F.translate(expanded, KEEP_CASE + TRANSLATE_FROM, _KEEP_PLACEHOLDERS + TRANSLATE_TO.translate(kept))
     unicode_path = F.translate(F.upper(folded), _KEEP_PLACEHOLDERS, KEEP_CASE)
