@@ -39,6 +39,7 @@ NOTICES = (
             "notice, this list of conditions and the following disclaimer."),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("cc", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("cc", "Licensed under CC BY-NC 4.0."),
 )
 
 MIN_RUN = 4
