@@ -13,12 +13,11 @@ from hoopla.operators.graph import connected_components
 def duplicate_rows_audit(facts: DataFrame) -> DataFrame:
     """Per season: stored rows, exact repeats, distinct loads and superseded distinct rows.
 
-    Exact repeats are found by grouping on every column (NULLs group
-    together); a distinct row is superseded when its record key has a later
-    load.  Partial aggregation folds repeats before the shuffle.
+    Rows of one record and load are copies, so only these columns are read;
+    a distinct row is superseded when its record key has a later load.
+    Partial aggregation folds repeats before the shuffle.
     """
-    cols = facts.columns
-    distinct = facts.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct = facts.groupBy("season", "source_ordinal", "loaded_at").agg(F.count(F.lit(1)).alias("_copies"))
     latest = F.max("loaded_at").over(Window.partitionBy("season", "source_ordinal"))
     flagged = distinct.withColumn("_superseded", F.col("loaded_at") < latest)
     return flagged.groupBy("season").agg(
@@ -34,13 +33,12 @@ def restatement_diff(facts: DataFrame) -> DataFrame:
     key = ["season", "source_ordinal"]
     compared = sorted(c for c in facts.columns if c not in key and c != "loaded_at")
     row = F.struct(F.col("loaded_at"), *[F.col(c) for c in compared])
-    agg = facts.groupBy(*key).agg(
-        F.min(row).alias("_first"), F.max(row).alias("_last"), F.count_distinct("loaded_at").alias("_loads"))
+    agg = facts.groupBy(*key).agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
     changed = F.filter(
         F.array(*[F.when(~F.col("_first." + c).eqNullSafe(F.col("_last." + c)), F.lit(c)) for c in compared]),
         lambda x: x.isNotNull(),
     )
-    out = agg.where(F.col("_loads") >= 2).select(
+    out = agg.where(F.col("_first.loaded_at") < F.col("_last.loaded_at")).select(
         *key, F.col("_last.player_id").alias("player_id"),
         F.col("_first.loaded_at").alias("first_loaded_at"), F.col("_last.loaded_at").alias("last_loaded_at"),
         changed.alias("changed_columns"),

@@ -54,4 +54,4 @@ def rank_within(df: DataFrame, group: str, value: str, partitions: int | None =
     ranks = local.join(offsets, ["_pid", group]).select(
         group, value, (F.lit(1) + F.col("_before_parts") + F.col("_before_local")).cast("int").alias("rank"))
     sizes = counts.groupBy(group).agg(F.sum("_c").cast("bigint").alias("group_size"))
-    return rows.join(ranks, [group, value]).join(sizes, group)
+    return rows.join(ranks.join(sizes, group), [group, value])

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hoopla.functions.scoring import STANDARD_RULE_SET
 from hoopla.operators import quality as Q
-from hoopla.operators.current import current_rows
 from hoopla.plans import common
 from hoopla.sources import tables
 
@@ -48,12 +47,9 @@ def player_identity_links(spark: SparkSession, root: str) -> DataFrame:
 def load_audit(spark: SparkSession, root: str, rule_set: str = STANDARD_RULE_SET) -> DataFrame:
     """Stored and current row counts per season and in total, plus the rule count of one set."""
     facts = tables.player_totals(spark, root)
-    stored = facts.groupBy("season").agg(F.count(F.lit(1)).alias("rows"))
-    cur = current_rows(facts.select("season", "source_ordinal", "loaded_at")) \
-        .groupBy("season").agg(F.count(F.lit(1)).alias("current_rows"))
-    per_season = stored.join(cur, "season", "left").select(
-        F.lit("season").alias("scope"), "season", F.col("rows").cast("bigint"),
-        F.coalesce("current_rows", F.lit(0)).cast("bigint").alias("current_rows"))
+    records = facts.groupBy("season", "source_ordinal").agg(F.count(F.lit(1)).alias("copies"))
+    per_season = records.groupBy("season").agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("current_rows")) \
+        .select(F.lit("season").alias("scope"), "season", "rows", "current_rows")
     total = per_season.agg(F.sum("rows").cast("bigint").alias("rows"),
                            F.sum("current_rows").cast("bigint").alias("current_rows")).select(
         F.lit("total").alias("scope"), F.lit(None).cast("int").alias("season"), "rows", "current_rows")

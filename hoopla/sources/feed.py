@@ -9,7 +9,7 @@ the task that parsed its body, so flattening never shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GOOD, EMPTY, MALFORMED, FAILED = "good", "empty", "malformed", "failed"
@@ -214,9 +214,9 @@ def json_flatten(pages: DataFrame) -> DataFrame:
 def feed_field_profile(pages: DataFrame) -> DataFrame:
     """Per season and top-level field: records, presence, non-null and wrongly typed values.
 
-    Records come from each page's chosen fetch.  Field names are read with
-    ``json_object_keys`` on each record's JSON text, then one grouped
-    aggregation counts them.
+    Records come from each page's chosen fetch.  Each becomes one row per
+    field, and one grouped aggregation counts them; a record's first field
+    stands for the record itself, as does a row without fields.
     """
     t = triage(chosen_fetches(pages)).where(F.col("outcome") == GOOD)
     recs = t.select("season", F.explode(records_expr(F.col("_doc"))).alias("_rec"))
@@ -226,10 +226,9 @@ def feed_field_profile(pages: DataFrame) -> DataFrame:
         if top not in NESTED_OBJECTS:
             mapped[top] = (col, dtype)
     mapped["season"] = ("feed_season", "string")
-    per_season = recs.groupBy("season").agg(F.count(F.lit(1)).alias("_n"))
-    keys = F.json_object_keys(F.to_json(F.col("_rec")))
-    fields = recs.select("season", "_rec", F.explode(F.coalesce(keys, F.array())).alias("field"))
-    value = F.variant_get(F.col("_rec"), "$", "map<string,variant>")[F.col("field")]
+    members = F.try_variant_get(F.col("_rec"), "$", "map<string,variant>")
+    fields = recs.select("season", "_rec", F.posexplode_outer(members).alias("_pos", "field", "_value"))
+    value = F.col("_value")
     non_null = ~F.is_variant_null(value)
     wrong = F.lit(None).cast("boolean")
     for field_name, (col, dtype) in mapped.items():
@@ -239,12 +238,13 @@ def feed_field_profile(pages: DataFrame) -> DataFrame:
         not_obj = ~F.schema_of_variant(value).startswith("OBJECT")
         wrong = F.when(F.col("field") == obj, not_obj).otherwise(wrong)
     is_mapped = F.col("field").isin(list(mapped) + NESTED_OBJECTS)
-    profiled = fields.select("season", "field", non_null.alias("_nn"), (non_null & wrong).alias("_wrong"),
+    first = F.coalesce(F.col("_pos") == 0, F.lit(True))
+    profiled = fields.select("season", "field", first.alias("_first"), non_null.alias("_nn"), (non_null & wrong).alias("_wrong"),
                              is_mapped.alias("_mapped"))
     agg = profiled.groupBy("season", "field").agg(
         F.count(F.lit(1)).alias("present"), F.count_if("_nn").alias("non_null"),
-        F.count_if("_wrong").alias("_w"), F.max("_mapped").alias("_m"))
-    agg = agg.join(per_season, "season")
-    return agg.select("season", "field", F.col("_n").cast("bigint").alias("records"), F.col("present").cast("bigint"),
+        F.count_if("_wrong").alias("_w"), F.max("_mapped").alias("_m"), F.count_if("_first").alias("_records"))
+    agg = agg.withColumn("_n", F.sum("_records").over(Window.partitionBy("season")))
+    return agg.where(F.col("field").isNotNull()).select("season", "field", F.col("_n").cast("bigint").alias("records"), F.col("present").cast("bigint"),
                       F.col("non_null").cast("bigint"),
                       F.when(F.col("_m"), F.col("_w")).cast("bigint").alias("wrong_type"))
