@@ -16,9 +16,9 @@ from hoopla.operators.regression import fit_ols
 SCORE_FEATURES = ["score", "games", "age", "age2", "tenure"]
 
 
-def split_newest(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of earlier seasons, and rows of the newest one."""
-    newest = F.lit(rows.agg(F.max("season")).first()[0])
+def split_newest(rows: DataFrame, seasons: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rows of earlier seasons, and rows of the newest season in ``seasons`` (by default the rows themselves)."""
+    newest = F.lit((rows if seasons is None else seasons).agg(F.max("season")).first()[0])
     return rows.where(F.col("season") < newest), rows.where(F.col("season") == newest)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopla.operators import features, outlook
+from hoopla.operators import comparable, features, outlook
 from hoopla.plans import common
 from hoopla.plans.feature_jobs import materialized_features
 from hoopla.session import checkpoint_root
@@ -23,3 +23,8 @@ def draft_board(spark: SparkSession, root: str, replacement_rank: int = 30) -> D
         scores, ["player_id", "season"], "left")
     checkpoint_root(spark)
     return outlook.draft_board(outlook.with_next_score(scored).checkpoint(), replacement_rank)
+
+
+def comparable_players(spark: SparkSession, root: str) -> DataFrame:
+    """The ten earlier player-seasons most like each current player's, and how scoring went on after them."""
+    return comparable.comparable_players(materialized_features(spark, root))

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from hoopla.functions.names import clean_name_python
-from hoopla.operators import outlook, repair
+from hoopla.operators import comparable, outlook, repair
 from hoopla.plans import feature_jobs, feed_jobs, repair_jobs, report_jobs, season_jobs
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -88,6 +88,29 @@ def test_draft_board_matches_numpy(spark):
         assert r["draft_rank"] == 1 + sum(o["value"] > r["value"] for o in got.values())
 
 
+@pytest.mark.parametrize("tile_rows", [4000, 20])
+def test_comparable_players_are_the_nearest_of_all(spark, tile_rows, monkeypatch):
+    monkeypatch.setattr(comparable, "BLOCK_ROWS", 20_000 if tile_rows == 4000 else 15)
+    table = feature_jobs.materialized_features(spark, data_dir("sf0.01"))
+    rates = ["ppg", "rpg", "apg", "mpg"]
+    rows = [r for r in table.collect() if all(r[c] is not None for c in ["age", *rates])]
+    newest = max(r["season"] for r in rows)
+    earlier = [r for r in rows if r["season"] < newest and r["delta_ppg"] is not None]
+    points = np.array([[r[c] for c in rates] for r in earlier])
+    spread = points.std(axis=0)
+    got = collections.defaultdict(dict)
+    for r in comparable.comparable_players(table, tile_rows=tile_rows).collect():
+        got[r["player_id"]][r["similar_id"], r["similar_season"]] = (r["distance"], r["delta_ppg"])
+    for player in (r for r in rows if r["season"] == newest):
+        distances = np.sqrt((((points - [player[c] for c in rates]) / spread) ** 2).sum(axis=1))
+        others = {(r["player_id"], r["season"]): (d, r["delta_ppg"]) for r, d in zip(earlier, distances)
+                  if r["age"] == player["age"] and r["player_id"] != player["player_id"]}
+        found = got.pop(player["player_id"], {})
+        assert sorted(d for d, _ in found.values()) == pytest.approx(sorted(d for d, _ in others.values())[:10])
+        assert all(found[pair] == pytest.approx(others[pair]) for pair in found)
+    assert not got
+
+
 @FOLDERS
 def test_cleanup_keeps_each_record_once_and_all_removed_rows(spark, folder):
     stored, store = stored_rows(folder), tempfile.mkdtemp(prefix="cleanup-")
