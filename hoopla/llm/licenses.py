@@ -19,7 +19,18 @@ from hoopla.llm.word_arrays import Words, batch_words, map_texts
 #: Label and words of the phrases that name a licence on their own.
 PHRASES = (("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license"))
 
-#: Label and wording of common licence notices.
+#: Label and short name of common licences, and the notices that such a name stands in.
+SHORT_NAMES = (
+    ("mit", "MIT"), ("apache", "Apache-2.0"), ("gpl", "GPL-2.0"), ("gpl", "GPL-3.0"), ("lgpl", "LGPL-2.1"),
+    ("lgpl", "LGPL-3.0"), ("agpl", "AGPL-3.0"), ("bsd", "BSD-2-Clause"), ("bsd", "BSD-3-Clause"), ("mpl", "MPL-2.0"),
+    ("epl", "EPL-2.0"), ("isc", "ISC"), ("zlib", "Zlib"), ("bsl", "BSL-1.0"), ("unlicense", "Unlicense"), ("cc", "CC0-1.0"),
+    *(("cc", f"CC-{terms}-{version}") for terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+      for version in ("4.0", "3.0", "2.5", "2.0")),
+)
+SHORT_NOTICES = ("Licensed under {}.", "Licensed under the {} license.", "Licensed under the {} licence.", "SPDX-License-Identifier: {}")
+
+#: Label and wording of common licence notices.  One of fewer than MIN_RUN words has to occur as a whole.  Words that
+#: a short one shares with notices of other licences must not reach MIN_COVERED, so that the licence's name decides.
 NOTICES = (
     ("mit", "Released under the MIT License."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -40,6 +51,39 @@ NOTICES = (
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("cc", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("cc", "Licensed under CC BY-NC 4.0."),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("bsd", "BSD License"),
+    ("bsd", "BSD licence"),
+    ("bsd", "Licensed under the New BSD License."),
+    ("bsd", "BSD 3-Clause License"),
+    ("bsd", "BSD 2-Clause License"),
+    ("bsd", "3-Clause BSD License"),
+    ("bsd", "2-Clause BSD License"),
+    ("mpl", "Mozilla Public License"),
+    ("epl", "Eclipse Public License"),
+    ("lgpl", "GNU Lesser General Public License"),
+    ("lgpl", "GNU Library General Public License"),
+    ("agpl", "GNU Affero General Public License"),
+    ("gfdl", "GNU Free Documentation License"),
+    ("gpl", "Licensed under the GNU GPL version 3."),
+    ("gpl", "Licensed under the GPL."),
+    ("gpl", "Licensed under the GPLv2."),
+    ("gpl", "Licensed under the GPLv3."),
+    ("bsl", "Boost Software License"),
+    ("artistic", "Licensed under the Artistic License 2.0."),
+    ("ofl", "SIL Open Font License"),
+    ("unlicense", "Licensed under the Unlicense."),
+    ("cc", "Licensed under a Creative Commons license."),
+    ("cc", "https://creativecommons.org/licenses/by/4.0/"),
+    ("cc", "https://creativecommons.org/publicdomain/zero/1.0/"),
+    ("cc", "CC0 1.0"),
+    *(("cc", f"CC {terms}") for terms in ("BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")),
+    *(("cc", f"Creative Commons Attribution{terms} {version}")
+      for terms in ("", "-ShareAlike", "-NonCommercial", "-NoDerivatives", "-NonCommercial-ShareAlike", "-NonCommercial-NoDerivatives")
+      for version in ("4.0 International", "3.0 Unported", "2.5 Generic", "2.0 Generic")),
+    *((label, notice.format(name)) for label, name in SHORT_NAMES for notice in SHORT_NOTICES),
 )
 
 MIN_RUN = 4
@@ -79,7 +123,9 @@ class NoticeAutomaton:
             for n, at in state.ends.items():
                 parent[n] = min(at, parent.get(n, at))
         found: dict[int, list[tuple[int, int]]] = {}
-        for n, text in enumerate(texts[len(notices) :]):
+        for n, text in enumerate(texts, -len(notices)):
+            if n < 0 and len(text) >= MIN_RUN:
+                continue
             at = 0
             for word in text:
                 at = self.states[at].next[word]
@@ -132,7 +178,8 @@ class NoticeAutomaton:
     def matches(self, ids: list[int]) -> tuple[list[tuple[int, int, int]], list[tuple[int, int]]]:
         """Stream words through the automaton.
 
-        Returns the maximal matches (end, length, state) and the phrases found (start, phrase).
+        Returns the maximal matches (end, length, state) and the phrases found (start, phrase).  Notices that are
+        too short for a match are found like phrases; they have negative numbers, counted from the last notice.
         """
         states, state, length = self.states, 0, 0
         found: list[tuple[int, int, int]] = []
@@ -199,13 +246,15 @@ def scan_licenses(documents: DataFrame, key: str = "doc_id", text: str = "text")
         texts = np.searchsorted(words.first, [start for start, _ in runs], "right") - 1
         matches: dict[int, list[tuple[int, int, int]]] = {}
         phrases: list[list[tuple[int, str]]] = [[] for _ in range(batch.num_rows)]
+        short: list[list[tuple[int, int, str, float]]] = [[] for _ in range(batch.num_rows)]
         for (start, ids), n in zip(runs, texts.tolist(), strict=True):
             found, named = automaton.matches(ids)
             start -= int(words.first[n])
-            phrases[n] += [(start + at, automaton.phrase_labels[p]) for at, p in named]
+            phrases[n] += [(start + at, automaton.phrase_labels[p]) for at, p in named if p >= 0]
+            short[n] += [(start + at, start + at + automaton.sizes[p], automaton.labels[p], 1.0) for at, p in named if p < 0]
             if found:
                 matches.setdefault(n, []).extend((start + end, length, state) for end, length, state in found)
-        notices = [automaton.spans(matches[n]) if n in matches else [] for n in range(batch.num_rows)]
+        notices = [sorted(short[n] + automaton.spans(matches.get(n, []))) for n in range(batch.num_rows)]
         columns = [
             batch.column(0),
             pa.array(words.counts, pa.int64()),

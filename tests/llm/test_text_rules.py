@@ -30,6 +30,41 @@ def test_phrases_are_found_wherever_their_words_stand_together(spark):
     assert got[len(texts) - 2]["labels"] == "mit" and got[len(texts) - 1]["labels"] == "bsd"
 
 
+def test_short_notices_name_their_licence_and_no_other(spark):
+    cases = {
+        "Licensed under CC BY 4.0.": "cc",
+        "Licensed under CC BY-SA 4.0.": "cc",
+        "Text and images: CC BY-NC-ND 3.0": "cc",
+        "Shared under a Creative Commons Attribution-ShareAlike 2.5 licence": "cc",
+        "see https://creativecommons.org/licenses/by-nc/3.0/de/": "cc",
+        "Released under CC0 1.0": "cc",
+        "Licensed under the BSD 3-Clause License": "bsd",
+        "Distributed under the BSD licence, see the file": "bsd",
+        "released under the modified 3-clause BSD license": "bsd",
+        "Licensed under the Mozilla Public License 2.0": "mpl",
+        "under the terms of the Mozilla Public License, version 2.0": "mpl",
+        "Available under the Eclipse Public License 2.0": "epl",
+        "Released under the ISC license": "isc",
+        "All code is licensed under MIT": "mit",
+        "Shared under a CC BY-SA licence": "cc",
+        "// SPDX-License-Identifier: GPL-2.0-only": "gpl",
+        "Licensed under Apache-2.0": "apache",
+        "the GNU Lesser General Public License, version 3": "gpl,lgpl",
+        "Licensed under the GNU General Public License, version 3": "gpl",
+        "Licensed under the Sample Public License, Version 2.0": "",
+        "Licensed under the Sample 3-Clause License 2.0": "",
+        "SPDX-License-Identifier: Sample-2.0": "",
+        "licensed under the terms of the 4.0 international license by the city": "",
+    }
+    notices = [n for n in licenses.NOTICES if n[1] not in cases]
+    texts = [*cases, *(text for _, text in notices)]
+    got = {r["doc_id"]: r["labels"] for r in licenses.license_summary(licenses.scan_licenses(frame(spark, texts))).collect()}
+    assert {text: got[i] for i, text in enumerate(cases)} == cases
+    for i, (label, text) in enumerate(notices, len(cases)):
+        named = {x for x, phrase in licenses.PHRASES if phrase in " ".join(words_of(text))}
+        assert got[i] == ",".join(sorted({label} | named)), text
+
+
 def test_matching_statistics_equal_brute_force():
     automaton = licenses.NoticeAutomaton()
     texts = [[int(w) for w in licenses.batch_words(pa.array([t])).hashes] for _, t in licenses.NOTICES + licenses.PHRASES]
