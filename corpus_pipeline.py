@@ -18,11 +18,20 @@ from hoopla.session import checkpoint_root, join_path
 BROADCAST_KEYS = 1_000_000
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose ``doc_id`` is not among the dropped ones."""
-    checkpoint_root(docs.sparkSession)
-    keys = dropped.select("doc_id").distinct().checkpoint()
-    return docs.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each row as ``document``, with a ``row_id`` of its own, since ids can be missing or repeated.
+
+    The rows are written first: numbers made anew at each reading could fall on other rows.
+    """
+    path = join_path(checkpoint_root(docs.sparkSession), f"numbered-{uuid.uuid4().hex}")
+    docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("document")).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents of the numbered rows whose ``row_id`` is not among the dropped ones."""
+    keys = dropped.select("row_id").distinct().checkpoint()
+    return rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, "row_id", "left_anti").select("document.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,13 +48,18 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _without(docs, near_duplicates.link_near_duplicates(docs).where("class_id <> doc_id"))
+    """Keep one row of each group of near duplicates: the one with the smallest id, or any if none has an id."""
+    rows = _numbered(docs)
+    order = F.struct(F.col("document.doc_id").isNull().alias("no_id"), "document.doc_id", "row_id")
+    linked = near_duplicates.link_near_duplicates(rows.select(order.alias("place"), "document.text"), key="place")
+    return _without(rows, linked.where("class_id <> place").select("place.row_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold the text of a benchmark item."""
-    return _without(docs, contamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark")))
+    rows = _numbered(docs)
+    texts = rows.select("row_id", "document.text")
+    return _without(rows, contamination.find_contamination(texts, read_table(spark, sf_dir, "benchmark"), key="row_id"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import tempfile
 
 import corpus_pipeline
 from hoopla.llm import archives
 from tests.conftest import data_dir
+from tests.llm.samples import sentence
 
 
 def test_archives_round_trip(spark):
@@ -45,3 +47,23 @@ def test_pipeline_keeps_columns_and_only_clean_distinct_documents(spark):
         assert docs.columns == columns or name == corpus_pipeline.STAGES[-1][0]
         left = set(kept)
     assert len(left) > 100
+
+
+def test_dropping_stages_decide_by_row_whatever_the_ids(spark):
+    rng = random.Random(4)
+    a, b, c, d, item = (sentence(rng, 40) for _ in range(5))
+    root = tempfile.mkdtemp(prefix="items-")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+    # Repeated rows, ids shared by different texts, and missing ids.
+    rows = [(7, a), (7, a), (7, a), (3, b), (5, b), (5, c), (None, c), (None, d), (None, d), (9, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, root)
+    assert kept.columns == docs.columns
+    want = [(7, a), (3, b), (5, c), (None, d), (9, None), (None, None)]
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, want))
+
+    rows = [(1, a), (1, f"{b} {item}"), (None, item), (None, c), (2, item), (2, item), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_contaminated(spark, docs, root)
+    assert kept.columns == docs.columns
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, [(1, a), (None, c), (None, None)]))
