@@ -25,12 +25,20 @@ from hoopla.llm.word_arrays import map_texts
 _ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|template|iframe|svg|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|textarea|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>"
     r"|<(/?)([a-z][^\s/>]*)([^>]*)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
+#: Tags of elements that are left out whole if they are closed, apart from those in comments and raw text.
+_HIDDEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(script|style|title|textarea|iframe)(?=[\s/>])[^>]*(?<!/)>.*?</\1\s*>"
+    rf"|<(/?)(noscript|template|svg|select)(?=[\s/>])({_ATTRIBUTES}|[^>]*)>",
+    re.IGNORECASE | re.DOTALL,
+)
+HIDDEN_TAGS = frozenset(("noscript", "template", "svg", "select"))
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 
@@ -83,19 +91,38 @@ class Tree:
         return len(self.parent) - 1
 
 
+def _hidden_elements(page: str) -> dict[int, int]:
+    """Start and end of each hidden element that is closed; an opening tag belongs to the next free closing tag."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {tag: [] for tag in HIDDEN_TAGS}
+    for found in _HIDDEN.finditer(page):
+        closing, tag, attributes = found.group(2, 3, 4)
+        if not tag:
+            continue
+        starts = opened[tag.lower()]
+        if closing:
+            if starts:
+                ends[starts.pop()] = found.end()
+        elif tag.lower() == "svg" and attributes.endswith("/"):
+            ends[found.start()] = found.end()
+        else:
+            starts.append(found.start())
+    return ends
+
+
 def parse_page(page: str, tree: Tree) -> None:
     """Append a page's elements and texts to the tree; markup that was never closed is closed where it must be."""
     root = tree.add(-1)
     open_tags: list[tuple[str, int]] = [("", root)]  # (tag, node that holds the text inside it)
     block, links, at = 0, 0, 0
-    for found in _MARKUP.finditer(page):
+    hidden = _hidden_elements(page)
+    while found := _MARKUP.search(page, at):
         if found.start() > at:
             _text(tree, open_tags[-1][1], block, page[at : found.start()], links)
-        at = found.end()
+        at = hidden.get(found.start(), found.end())
         closing, tag, attributes = found.group(2, 3, 4) if found.group(3) else found.group(5, 6, 7)
-        if not tag:
+        if not tag or (tag := tag.lower()) in HIDDEN_TAGS:
             continue
-        tag = tag.lower()
         is_block = tag in BLOCK_TAGS
         if tag == "br":
             _text(tree, open_tags[-1][1], block, " ", 0)

@@ -67,6 +67,27 @@ def test_page_text_keeps_the_article_only(spark):
     assert got == {0: "A & B\nOne two three\nFour", **{i: "" for i in range(1, len(pages))}}
 
 
+def test_page_text_goes_on_after_elements_that_are_empty_or_never_closed(spark):
+    inner = {  # made-up markup between two paragraphs, none of which is text of the article
+        "<svg class='a>b' />": "",
+        '<svg/><p>Between<svg viewBox="0 0 1 1"><title/><style>a{}</style><text>Icon</text></svg>': "Between\n",
+        "<svg><svg><text>In</text></svg><text>Out</text></svg>": "",
+        "<noscript><img src=x>": "",
+        "<noscript><img src=x><p>Between<noscript>Off</noscript>": "Between\n",
+        "<template>": "",
+        "<select>": "",
+        "<svg><path d=x>": "",
+        "<svg-icon></svg-icon><select-box></select-box>": "",
+        "<script>'<svg>'</script><svg/><script>'</svg>'</script>": "",
+        "<noscript>Off</noscript><template><p>Off</template><select><option>Off</select>": "",
+    }
+    pages = [f"<body><nav><a href=/>Home</a></nav><article><p>First part{x}<p>Second part</article></body>" for x in inner]
+    pages.append("<article><p>First part<script>'<p>never closed")
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    got = {r["page_id"]: r["text"] for r in web_pages.extract_pages(rows).collect()}
+    assert got == dict(enumerate([*(f"First part\n{x}Second part" for x in inner.values()), "First part"]))
+
+
 def test_node_marginals_equal_summing_over_all_labellings():
     rng = np.random.default_rng(2)
     tree = web_pages.Tree()
