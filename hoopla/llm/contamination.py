@@ -7,6 +7,7 @@ document is contaminated by an item when the tiles cover enough of the item's wo
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 
 import numpy as np
@@ -86,20 +87,36 @@ def _common_runs(item: list[int], text: list[int], free_item: list[bool], free_t
     return sorted(found, key=lambda m: (-m[0], m[1], m[2]))
 
 
-def _item_words(items: DataFrame, key: str, text: str) -> DataFrame:
-    """Word hashes and distinct five-word runs of each test item that has words."""
+def _seeds_needed(seeds: np.ndarray, words: int, min_covered: float) -> int:
+    """Fewest distinct seeds that tiles covering enough of an item can hold.
+
+    A tile of five or more words has a seed for every five of them at least; seeds that repeat in the item count
+    as often as they occur, the most frequent ones first.
+    """
+    times = np.sort(np.unique(seeds, return_counts=True)[1])[::-1]
+    places = min(len(seeds), max(1, math.ceil(words * min_covered / WORDS_PER_SHINGLE - 1e-9)))
+    return int(np.searchsorted(np.cumsum(times), places)) + 1
+
+
+def _item_words(items: DataFrame, key: str, text: str, min_covered: float) -> DataFrame:
+    """Word hashes and distinct five-word runs of each test item that has words, and how many runs a match needs."""
 
     def compute(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = batch_words(batch.column(1))
         runs = shingles(words)
+        needed = [
+            _seeds_needed(runs.hashes[a:b], n, min_covered) if n else 0
+            for a, b, n in zip(runs.first, runs.first[1:], words.counts.tolist(), strict=False)
+        ]
         lists = [
             pa.ListArray.from_arrays(pa.array(w.first, pa.int32()), pa.array(w.hashes.view(np.int64))) for w in (words, runs)
         ]
-        return pa.RecordBatch.from_arrays([batch.column(0), *lists], ["item", "item_words", "seeds"])
+        columns = [batch.column(0), *lists, pa.array(needed, pa.int32())]
+        return pa.RecordBatch.from_arrays(columns, ["item", "item_words", "seeds", "needed"])
 
     rows = items.select(F.col(key).alias("item"), F.col(text).alias("text"))
     kind = rows.schema["item"].dataType.simpleString()
-    words = map_texts(rows, "text", compute, f"item {kind}, item_words array<bigint>, seeds array<bigint>")
+    words = map_texts(rows, "text", compute, f"item {kind}, item_words array<bigint>, seeds array<bigint>, needed int")
     return words.where(F.size("item_words") > 0).withColumn("seeds", F.array_distinct("seeds")).distinct()
 
 
@@ -154,15 +171,14 @@ def find_contamination(
     empty texts match nothing, and repeated rows of either table give equal pairs once.
     """
     checkpoint_root(documents.sparkSession)
-    words = _item_words(items, item_key, item_text).checkpoint()
+    words = _item_words(items, item_key, item_text, min_covered).checkpoint()
     # A pair needs at least ``needed`` common seeds, so one of the item's rarest seeds must be among them: common
     # phrases never bring documents and items together on their own.
-    seeds = words.select("item", "item_words", F.size("seeds").alias("n"), F.explode("seeds").alias("seed"))
-    needed = F.greatest(F.lit(1), F.ceil(F.size("item_words") * min_covered / WORDS_PER_SHINGLE))
+    seeds = words.select("item", "item_words", "needed", F.size("seeds").alias("n"), F.explode("seeds").alias("seed"))
     items_with = seeds.groupBy("seed").agg(F.count("*").alias("items"))
     rarest = Window.partitionBy("item", "item_words").orderBy("items", "seed")
     index = seeds.join(items_with, "seed").withColumn("place", F.row_number().over(rarest))
-    index = index.where(F.col("place") <= F.col("n") - needed + 1).select("seed", "item", "item_words")
+    index = index.where(F.col("place") <= F.col("n") - F.col("needed") + 1).select("seed", "item", "item_words")
 
     runs = _matching_runs(documents, seeds, key, text).checkpoint()
     pairs = runs.select("row", F.explode(F.array_distinct("seeds")).alias("seed")).join(index, "seed")

@@ -53,6 +53,16 @@ def test_leaks_are_found_in_any_order_and_clean_texts_are_not(spark):
     assert contamination.find_contamination(frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_items_that_repeat_themselves_are_found(spark):
+    rng = random.Random(6)
+    line = sentence(rng, 8)
+    items = [" ".join([line] * 12), " ".join([sentence(rng, 45), *["again"] * 60])]
+    texts = [f"{sentence(rng, 30)} {items[0]}", items[1], " ".join(["again"] * 60), sentence(rng, 90), line]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = contamination.find_contamination(frame(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (1, 1), (2, 1)}
+
+
 def test_tiles_never_overlap_and_longest_come_first():
     rng = random.Random(3)
     for _ in range(200):
