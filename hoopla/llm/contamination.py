@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopla.llm.key_filter import KeyFilter
-from hoopla.llm.word_arrays import WORDS_PER_SHINGLE, batch_words, map_texts, shingles
+from hoopla.llm.word_arrays import WORDS_PER_SHINGLE, Words, batch_words, map_texts, shingles
 from hoopla.session import checkpoint_root
 
 #: Share of an item's words that tiles have to cover.
@@ -120,21 +120,42 @@ def _item_words(items: DataFrame, key: str, text: str, min_covered: float) -> Da
     return words.where(F.size("item_words") > 0).withColumn("seeds", F.array_distinct("seeds")).distinct()
 
 
-def _matching_runs(documents: DataFrame, seeds: DataFrame, key: str, text: str) -> DataFrame:
-    """Per document that can share a seed with an item: the words inside such seeds, their places, and the seeds."""
+def _short_runs(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and seed of each run of ``width`` words, hashed like the only seed of an item of that length."""
+    left = np.repeat(words.first[1:], words.counts) - np.arange(len(words.hashes))
+    start = np.flatnonzero(left >= width)
+    inside = (start[:, None] + np.arange(width)).ravel()
+    runs = Words(np.arange(len(start) + 1) * width, words.hashes[inside], words.at[inside])
+    return start, shingles(runs).hashes
+
+
+def _matching_runs(documents: DataFrame, seeds: DataFrame, key: str, text: str, short: list[int]) -> DataFrame:
+    """Per document that can share a seed with an item: the words inside such seeds, their places, and the seeds.
+
+    ``short`` lists the numbers of words, below five, that items have.
+    """
     known = documents.sparkSession.sparkContext.broadcast(KeyFilter.of(seeds, "seed"))
 
     def compute(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         words = batch_words(batch.column(1))
         runs = shingles(words)
         hits = np.flatnonzero(known.value.may_hold(runs.hashes))
-        if not len(hits):
-            return None
         text = np.searchsorted(runs.first, hits, "right") - 1
-        start = hits - runs.first[text] + words.first[text]
+        start, found = hits - runs.first[text] + words.first[text], runs.hashes[hits]
+        end = np.minimum(start + WORDS_PER_SHINGLE, words.first[text + 1])
+        for width in short:
+            places, hashes = _short_runs(words, width)
+            held = known.value.may_hold(hashes)
+            start, found = np.append(start, places[held]), np.append(found, hashes[held])
+            end = np.append(end, places[held] + width)
+        if not len(start):
+            return None
+        order = np.argsort(start, kind="stable")
+        start, end, found = start[order], end[order], found[order]
+        text = np.searchsorted(words.first, start, "right") - 1
         depth = np.zeros(len(words.hashes) + 1, np.int64)
         np.add.at(depth, start, 1)
-        np.add.at(depth, np.minimum(start + WORDS_PER_SHINGLE, words.first[text + 1]), -1)
+        np.add.at(depth, end, -1)
         inside = np.flatnonzero(np.cumsum(depth[:-1]) > 0)
         used = np.unique(text)
         cut = lambda places, first: pa.array(
@@ -145,7 +166,7 @@ def _matching_runs(documents: DataFrame, seeds: DataFrame, key: str, text: str)
             batch.column(0).take(pa.array(used)),
             pa.ListArray.from_arrays(cut(inside, words.first), pa.array(words.hashes[inside].view(np.int64))),
             pa.ListArray.from_arrays(cut(inside, words.first), pa.array(inside - words.first[owner])),
-            pa.ListArray.from_arrays(cut(hits, runs.first), pa.array(runs.hashes[hits].view(np.int64))),
+            pa.ListArray.from_arrays(cut(start, words.first), pa.array(found.view(np.int64))),
         ]
         return pa.RecordBatch.from_arrays(columns, ["key", "words", "places", "seeds"])
 
@@ -167,7 +188,7 @@ def find_contamination(
 
     Returns ``key``, ``item_key``, ``covered`` (share of the item's words inside tiles) and ``tiles`` (word places
     in item and document, and words, of each tile).  Documents without a contaminating item have no row.  Words are
-    lower-cased runs of letters and digits; an item of fewer than five words has to occur as a whole.  Null and
+    lower-cased runs of letters and digits; an item of fewer than five words has to occur as a whole, anywhere in the document.  Null and
     empty texts match nothing, and repeated rows of either table give equal pairs once.
     """
     checkpoint_root(documents.sparkSession)
@@ -180,7 +201,8 @@ def find_contamination(
     index = seeds.join(items_with, "seed").withColumn("place", F.row_number().over(rarest))
     index = index.where(F.col("place") <= F.col("n") - F.col("needed") + 1).select("seed", "item", "item_words")
 
-    runs = _matching_runs(documents, seeds, key, text).checkpoint()
+    lengths = words.select(F.size("item_words").alias("n")).where(F.col("n") < WORDS_PER_SHINGLE).distinct()
+    runs = _matching_runs(documents, seeds, key, text, sorted(r["n"] for r in lengths.collect())).checkpoint()
     pairs = runs.select("row", F.explode(F.array_distinct("seeds")).alias("seed")).join(index, "seed")
     pairs = pairs.select("row", "item", "item_words").distinct().join(runs.drop("seeds"), "row")
     tile_type = pa.list_(pa.struct([("item_word", pa.int64()), ("word", pa.int64()), ("words", pa.int64())]))

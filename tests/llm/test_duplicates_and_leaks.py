@@ -63,6 +63,22 @@ def test_items_that_repeat_themselves_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (1, 1), (2, 1)}
 
 
+def test_short_items_are_found_inside_longer_texts(spark):
+    rng = random.Random(7)
+    items = ["Forty-two", "one short item here", "single", sentence(rng, 20)]
+    texts = [
+        f"{sentence(rng, 30)} forty two. {sentence(rng, 9)}", "It is forty-two", "forty, then two", "two forty",
+        "", None, f"One short item here {items[3]} Single", "one short item", "forty", "two", "single", f"{sentence(rng, 9)} single",
+    ]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = contamination.find_contamination(frame(spark, texts).coalesce(1), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (1, 0), (6, 1), (6, 2), (6, 3), (10, 2), (11, 2)}
+    assert all(r["covered"] == 1 for r in found)
+    for row in found:
+        text, item = words_of(texts[row["doc_id"]]), words_of(items[row["item_id"]])
+        assert [text[t["word"] : t["word"] + t["words"]] for t in row["tiles"]] == [item]
+
+
 def test_tiles_never_overlap_and_longest_come_first():
     rng = random.Random(3)
     for _ in range(200):
