@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopla.session import checkpoint_root
 
 
+#: Edges that one task handles; small edge tables take few tasks, and so leave few shuffle files per round.
+EDGES_PER_TASK = 100_000
+
+
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Label every node of an edge table with the smallest node it is connected to.
 
@@ -24,7 +30,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     links = ends.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
     state = _state(links)
     while state[0]:
-        links = _hang_smaller(_hang_larger(links)).checkpoint()
+        tasks = math.ceil(state[0] / EDGES_PER_TASK)
+        links = _hang_smaller(_hang_larger(links.coalesce(tasks), tasks), tasks).checkpoint()
         before, state = state, _state(links)
         if state == before:
             break
@@ -38,14 +45,14 @@ def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
 
 
-def _hang_larger(links: DataFrame) -> DataFrame:
-    both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = both.groupBy("u").agg(F.min("v").alias("m")).checkpoint()  # so that a hub's join can be split
-    kept = both.where("v > u").join(smallest, "u")
-    return kept.select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
+def _hang_larger(links: DataFrame, tasks: int) -> DataFrame:
+    both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v"))).coalesce(tasks)
+    smallest = both.groupBy("u").agg(F.min("v").alias("m")).coalesce(tasks).checkpoint()  # so that a hub's join can be split
+    kept = both.where("v > u").join(smallest, "u").coalesce(tasks)
+    return kept.select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct().coalesce(tasks)
 
 
-def _hang_smaller(links: DataFrame) -> DataFrame:
-    smallest = links.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
+def _hang_smaller(links: DataFrame, tasks: int) -> DataFrame:
+    smallest = links.groupBy("u").agg(F.min("v").alias("m")).coalesce(tasks).checkpoint()
     moved = links.join(smallest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return moved.union(smallest.select("u", F.col("m").alias("v"))).distinct()
+    return moved.union(smallest.select("u", F.col("m").alias("v"))).coalesce(tasks).distinct().coalesce(tasks)
