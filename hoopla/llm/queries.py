@@ -8,7 +8,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopla.llm import archives, bpe, contamination, languages, licenses, near_duplicates, quality, repetition, url_rules, web_pages
+from hoopla.llm import (
+    archives, bpe, contamination, hard_negatives, languages, licenses, middle_infill, near_duplicates, quality, repetition,
+    secrets, url_rules, web_pages,
+)
 from hoopla.session import checkpoint_root, join_path
 
 #: File name of the word vocabulary in the tokenizer folder.
@@ -97,3 +100,40 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every pair of a document and a benchmark item whose text it holds."""
     documents, items = read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
     return contamination.find_contamination(documents, items)
+
+
+#: Kinds of secrets that are counted one by one.
+COUNTED_SECRETS = ("assign", "access", "hex")
+
+
+def _span_list(secrets: Column) -> Column:
+    """Secrets as ``kind:start:end``, comma-joined."""
+    return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _of_kinds(*kinds: str) -> Column:
+    return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+
+def secret_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: counts and a digest of the main kinds, and the places of all."""
+    found = secrets.find_secrets(read_table(spark, root, "documents"))
+    counts = [F.size(_of_kinds(k)).cast("long").alias(f"n_{k}") for k in COUNTED_SECRETS]
+    digest = F.sha2(_span_list(_of_kinds(*COUNTED_SECRETS)), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), _span_list(F.col("secrets")).alias("spans"))
+
+
+def infill_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Turn every document into its fill-in-the-middle form, restore it again, and return digests of both."""
+    made = middle_infill.make_infill(read_table(spark, root, "documents"))
+    kept = ["doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256"]
+    restored = middle_infill.restore_texts(made.withColumn("document", F.struct(*kept)), key="document")
+    return restored.select("document.*", F.col("text_sha256").alias("restored_sha256"))
+
+
+def hard_negative_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; the labels of every seventh are shifted first, as mislabelled data."""
+    rows = read_table(spark, root, "embeddings").select(
+        "vec_id", "embedding", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label")
+    )
+    return hard_negatives.mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)
