@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopla.llm.key_filter import KeyFilter
@@ -31,8 +31,11 @@ SAMPLES = 64
 #: Buckets with more classes are split again, at most so often.
 LARGE_BUCKET = 500
 MAX_SPLITS = 3
-#: Sets compared with each other in one call; larger buckets and groups are compared block by block.
-BLOCK = 400
+#: Sets, and shingles of sets, in one block; larger buckets and groups are compared block by block.
+BLOCK = 1_000
+BLOCK_SHINGLES = 2_000_000
+#: Bytes of rows that are compared in one call, unless a single group has more.
+CALL_BYTES = 64 << 20
 
 _MULTIPLIERS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -100,15 +103,17 @@ def map_groups(
 ) -> DataFrame:
     """Run ``compute`` on whole groups of rows, many small groups per call.
 
-    It gets the rows and the group number of each.  Groups have to be of bounded size.
+    It gets the rows and the group number of each.  Groups have to be of bounded size.  A call gets about ``size``
+    rows or :data:`CALL_BYTES`, whichever is less.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
-            for low in range(0, batch.num_rows, size):
-                held.append(batch.slice(low, size))
-                if sum(b.num_rows for b in held) < size:
+            step = max(1, min(size, batch.num_rows * CALL_BYTES // (4 * batch.nbytes + 1)))
+            for low in range(0, batch.num_rows, step):
+                held.append(batch.slice(low, step))
+                if sum(b.num_rows for b in held) < size and sum(b.nbytes for b in held) < CALL_BYTES:
                     continue
                 table = pa.Table.from_batches(held).combine_chunks()
                 keys = table[group].to_numpy()
@@ -127,13 +132,13 @@ def _numbers(keys: np.ndarray) -> np.ndarray:
     return np.cumsum(np.append(0, keys[1:] != keys[:-1]))
 
 
-def in_blocks(rows: DataFrame, group: str, members: str) -> DataFrame:
-    """Split groups of many members so that any two of them still meet in one ``part``.
+def in_blocks(rows: DataFrame, group: str, blocks: Column) -> DataFrame:
+    """Split groups into so many blocks that any two members still meet in one ``part``.
 
     Members are dealt into blocks by their hash, and each pair of blocks is a part.  ``block`` and ``other`` name
     the blocks of a part, so that pairs within a block can be counted once.
     """
-    blocks = F.ceil(F.col(members) / BLOCK).cast("int")
+    blocks = F.ceil(blocks).cast("int")
     mine = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
     dealt = rows.withColumn("mine", mine).withColumn("theirs", F.explode(F.sequence(F.lit(0), blocks - 1)))
     dealt = dealt.withColumn("block", F.least("mine", "theirs")).withColumn("other", F.greatest("mine", "theirs"))
@@ -141,7 +146,7 @@ def in_blocks(rows: DataFrame, group: str, members: str) -> DataFrame:
 
 
 def describe_sets(documents: DataFrame, key: str, text: str, runs: int) -> DataFrame:
-    """Per document its set id, and the first bucket of every run and the token samples of the set."""
+    """Per document the id and size of its set, and the first bucket of every run and the token samples of the set."""
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     def compute(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -154,15 +159,16 @@ def describe_sets(documents: DataFrame, key: str, text: str, runs: int) -> DataF
         columns = [
             batch.column(0),
             pa.array(ids, pa.binary()),
+            pa.array(sets.counts, pa.int64()),
             pa.array([None if i is None else buckets[r] for i, r in zip(ids, row, strict=True)], pa.list_(pa.int64())),
             pa.array(
                 [None if i is None else t.tobytes() for i, t in zip(ids, (tokens >> np.uint64(48)).astype(np.uint16)[row] if len(tokens) else ids, strict=True)],
                 pa.binary(),
             ),
         ]
-        return pa.RecordBatch.from_arrays(columns, ["key", "set_id", "buckets", "samples"])
+        return pa.RecordBatch.from_arrays(columns, ["key", "set_id", "size", "buckets", "samples"])
 
-    return map_texts(rows, "text", compute, "set_id binary, buckets array<bigint>, samples binary")
+    return map_texts(rows, "text", compute, "set_id binary, size bigint, buckets array<bigint>, samples binary")
 
 
 def split_buckets(members: DataFrame) -> DataFrame:
@@ -261,7 +267,7 @@ def link_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
     described = describe_sets(documents, key, text, runs_needed(SIMILARITY, TARGET_RECALL)).checkpoint()
     classes = described.where("set_id is not null").groupBy("set_id")
     classes = classes.agg(
-        F.min("key").alias("first_key"), F.count("*").alias("copies"), F.min("buckets").alias("buckets"), F.min("samples").alias("samples")
+        F.min("key").alias("first_key"), F.count("*").alias("copies"), F.min("size").alias("size"), F.min("buckets").alias("buckets"), F.min("samples").alias("samples")
     ).checkpoint()
 
     met = classes.select("set_id", F.explode("buckets").alias("bucket"))
@@ -273,13 +279,15 @@ def link_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
     again = buckets.where("split").drop("split", "members").checkpoint()
     sizes = again.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").checkpoint()
     parts = parts.unionByName(again.join(sizes, "bucket"))
-    likely = map_groups(in_blocks(parts, "bucket", "members"), "part", _alike, "a binary, b binary")
+    likely = map_groups(in_blocks(parts, "bucket", F.col("members") / BLOCK), "part", _alike, "a binary, b binary")
     groups = connected_components(likely.distinct(), "a", "b").withColumnRenamed("node", "set_id").checkpoint()
 
-    sizes = groups.groupBy("component").agg(F.count("*").alias("members")).checkpoint()
-    candidates = groups.join(sizes, "component").join(classes.select("set_id", "first_key", "copies"), "set_id").checkpoint()
+    candidates = groups.join(classes.select("set_id", "first_key", "copies", "size"), "set_id").checkpoint()
+    blocks = F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)
+    sizes = candidates.groupBy("component").agg(blocks.alias("blocks")).checkpoint()
+    candidates = candidates.drop("size").join(sizes, "component")
     compared = map_groups(
-        in_blocks(candidates.join(_full_sets(documents, candidates, key, text), "set_id"), "component", "members"),
+        in_blocks(candidates.join(_full_sets(documents, candidates, key, text), "set_id"), "component", F.col("blocks")),
         "part", _exact, "set_id binary, links bigint, root binary", size=BLOCK,
     ).checkpoint()
     links = compared.groupBy("set_id").agg(F.sum("links").alias("links"))
