@@ -14,7 +14,7 @@ from hoopla.functions.scoring import STANDARD_RULE_SET
 from hoopla.plans import ingest
 from hoopla.plans.report_jobs import season_report
 from hoopla.session import checkpoint_root, fresh_run_dir, is_directory, join_path
-from hoopla.sources import feed, tables
+from hoopla.sources import feed, tables, versions
 from hoopla.streaming import feed_stream as FS
 
 DEFAULT_AS_OF_YEAR = 2026
@@ -104,13 +104,32 @@ def season_upsert(spark: SparkSession, root: str, as_of_year: int = DEFAULT_AS_O
     """Replace the seasons the feed delivered in the store's history, which starts from player_totals."""
     store = store or fresh_run_dir(spark, "season_upsert")
     paths = ingest.store_paths(store)
-    if not is_directory(spark, paths["history"]):
-        ingest.seed_history(tables.player_totals(spark, root), paths["history"])
+    history = ingest.history_table(spark, paths["history"])
+    if not history.versions():
+        history.load(tables.player_totals(spark, root))
     fresh = ingest.ingest_rows(tables.feed_pages(spark, root), as_of_year)
     ingest.upsert_seasons(fresh, paths["history"])
     return ingest.read_history(spark, paths["history"])
 
 
+def versioned_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Load the stored facts season by season into a versioned table; one row per version.
+
+    The first season replaces the table, the others are appended.  ``rows_loaded`` is counted while a season is
+    written, ``table_rows`` by reading all versions after the last load.
+    """
+    store = store or fresh_run_dir(spark, "versioned_load")
+    table = ingest.history_table(spark, join_path(store, "player_totals_versions"))
+    facts = tables.player_totals(spark, root)
+    loaded = []
+    for row in facts.select("season").distinct().orderBy("season").collect():
+        mode = versions.APPEND if table.versions() else versions.REPLACE
+        version = table.load(facts.where(F.col("season") == row["season"]), mode)
+        loaded.append((version.number, row["season"], mode, version.rows))
+    report = spark.createDataFrame(loaded, "version int, season int, mode string, rows_loaded bigint")
+    return report.join(table.row_counts(), "version")
+
+
 def player_dim_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Merge the players' versioned bios into the store's current player table."""
     store = store or fresh_run_dir(spark, "player_dim_upsert")

@@ -1,8 +1,7 @@
 """Loading jobs: rules table, season ingest with full refresh, upsert, report publishing.
 
-Written tables live below a store root that the caller passes in.  Every
-overwrite first checks what it is about to write, because Spark removes
-the old files of an overwritten location before the new ones are written.
+Written tables live below a store root that the caller passes in.  Facts and
+histories are versioned, so a load that stops midway loses nothing.
 """
 
 from __future__ import annotations
@@ -17,7 +16,8 @@ from hoopla.functions.scoring import STANDARD_RULE_SET, distinct_rules, rule_set
 from hoopla.operators import report
 from hoopla.schemas import INGESTED_FACTS, PLAYER_TOTALS, RULES_TABLE
 from hoopla.session import checkpoint_root, join_path
-from hoopla.sources import feed
+from hoopla.sources import feed, versions
+from hoopla.sources.versions import VersionedTable
 
 RECORDS_PER_PAGE = 1000
 
@@ -101,39 +101,30 @@ def season_ingest(pages: DataFrame, target: str, as_of_year: int, n: int = 5,
                   quarantine: str | None = None) -> dict[int, int] | None:
     """Full refresh of the fact table at ``target`` from the window's landed pages.
 
-    Seasons are written as partitions and the whole table is replaced, so
-    seasons outside the window disappear.  When the window has no good page
-    the old table is kept and None is returned; otherwise the written row
-    count per season.  The window's pages are parsed once and kept for the
-    quarantine, the page choice and the flattening.
+    The window's seasons become a new version of the table, so seasons outside the window disappear and a load that
+    stops midway leaves the old version in place.  When the window has no good page the old version stays and None is
+    returned; otherwise the row count per season, counted during the write.  The window's pages are parsed once and
+    kept, without their bodies, for the quarantine, the page choice and the flattening.
     """
-    t = triaged_window(pages, as_of_year, n).persist()
+    low, high = season_window(as_of_year, n)
+    t = triaged_window(pages, as_of_year, n).drop("body").persist()
     try:
         if quarantine:
             quarantine_of_triaged(t).write.mode("append").parquet(quarantine)
-        if t.where(F.col("outcome") == feed.GOOD).limit(1).count() == 0:
-            return None
-        rows = rows_from_triaged(t)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("season").parquet(target))
+        counts = {f"season_{s}": F.count_if(F.col("season") == s) for s in range(low, high + 1)}
+        version = facts_table(pages.sparkSession, target).load(rows_from_triaged(t), versions.REPLACE, counts)
     finally:
         t.unpersist()
-    return season_counts(read_facts(pages.sparkSession, target))
+    return version and {s: version.metrics[f"season_{s}"] for s in range(low, high + 1) if version.metrics[f"season_{s}"]}
 
 
-def read_facts(spark: SparkSession, target: str) -> DataFrame:
-    """The ingested fact table; empty when nothing was ever ingested at ``target``."""
-    try:
-        return spark.read.schema(INGESTED_FACTS).parquet(target).select(*INGESTED_FACTS.fieldNames())
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        return spark.createDataFrame([], INGESTED_FACTS)
+def facts_table(spark: SparkSession, target: str) -> VersionedTable:
+    return VersionedTable(spark, target, INGESTED_FACTS)
 
 
-def season_counts(facts: DataFrame) -> dict[int, int]:
-    """Row count per season (a small, bounded result: one entry per season)."""
-    return {r["season"]: r["count"] for r in facts.groupBy("season").count().collect()}
+def read_facts(spark: SparkSession, target: str) -> DataFrame:
+    """The ingested fact table; empty when nothing was ever ingested at ``target``."""
+    return facts_table(spark, target).read()
 
 
 # ---------------------------------------------------------------- season upsert
@@ -141,10 +132,8 @@ def season_counts(facts: DataFrame) -> dict[int, int]:
 def upsert_seasons(fresh: DataFrame, target: str, loaded_at: _dt.datetime | None = None) -> None:
     """Replace, in the fact history at ``target``, only the seasons present in ``fresh``.
 
-    Fresh rows take the history's columns, with ``minutes_total`` NULL and
-    one ``loaded_at`` for the run.  The write uses dynamic partition
-    overwrite, so untouched seasons keep their files; repeating the same
-    upsert yields the same rows apart from ``loaded_at``.
+    Fresh rows take the history's columns, with ``minutes_total`` NULL and one ``loaded_at`` for the run.  Untouched
+    seasons keep their files; repeating the same upsert yields the same rows apart from ``loaded_at``.
     """
     stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc)
     conformed = fresh.select(*[
@@ -153,17 +142,15 @@ def upsert_seasons(fresh: DataFrame, target: str, loaded_at: _dt.datetime | None
          else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in PLAYER_TOTALS.fields
     ])
-    (conformed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("season").parquet(target))
+    history_table(fresh.sparkSession, target).load(conformed, versions.UPSERT)
 
 
-def seed_history(facts: DataFrame, target: str) -> None:
-    """Write a fact table as the season-partitioned history at ``target``."""
-    facts.write.mode("overwrite").partitionBy("season").parquet(target)
+def history_table(spark: SparkSession, target: str) -> VersionedTable:
+    return VersionedTable(spark, target, PLAYER_TOTALS)
 
 
 def read_history(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(PLAYER_TOTALS).parquet(target).select(*PLAYER_TOTALS.fieldNames())
+    return history_table(spark, target).read()
 
 
 # -------------------------------------------------------------- report publish

@@ -14,9 +14,10 @@ from hoopla.operators.current import current_rows
 from hoopla.plans import common, ingest
 from hoopla.plans.report_jobs import REPORT_INPUT
 from hoopla.schemas import FEED_PAGES, RULES_TABLE
-from hoopla.session import fresh_run_dir, is_directory, join_path
+from hoopla.session import fresh_run_dir, join_path
 from hoopla.sources import tables
 from hoopla.sources.season_feed import read_season_feed
+from hoopla.sources.versions import UPSERT, VersionedTable
 
 # Scoring weights under the source's own statistic names, as the source spells them.
 SOURCE_RULES = {
@@ -75,20 +76,20 @@ def report_restate(spark: SparkSession, root: str, since: dt.datetime = RELOADED
                    store: str | None = None) -> DataFrame:
     """Replace the seasons reloaded at or after ``since`` in the published report; return the whole report.
 
-    An empty store first gets the report as it was before ``since``.  Seasons are partitions, so those without
-    reloaded rows keep their files, and running the job again gives the same table.
+    An empty store first gets the report as it was before ``since``.  Each step is a version of the table in which
+    seasons without reloaded rows keep their files, so a run that stops midway loses nothing, and running the job
+    again gives the same table.
     """
-    target = join_path(store or fresh_run_dir(spark, "report_restate"), "analytics", "season_report_by_season")
     facts = tables.player_totals(spark, root).select("season", "source_ordinal", "loaded_at", *REPORT_INPUT)
     weights = rule_set_weights(tables.scoring_rules(spark, root))
     reloaded = F.col("loaded_at") >= F.lit(since)
-    columns = [*report.REPORT_COLUMNS, "fantasy_score"]
 
-    def publish(rows: DataFrame) -> None:
-        scored = report.season_report(current_rows(rows), weights, sort=False)
-        (scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(target))
+    def scored(rows: DataFrame) -> DataFrame:
+        return report.season_report(current_rows(rows), weights, sort=False)
 
-    if not is_directory(spark, target):
-        publish(facts.where(~reloaded))
-    publish(facts.join(facts.where(reloaded).select("season").distinct(), "season", "left_semi"))
-    return spark.read.parquet(target).select(*columns)
+    path = join_path(store or fresh_run_dir(spark, "report_restate"), "analytics", "season_report_by_season")
+    table = VersionedTable(spark, path, scored(facts).schema)
+    if not table.versions():
+        table.load(scored(facts.where(~reloaded)))
+    table.load(scored(facts.join(facts.where(reloaded).select("season").distinct(), "season", "left_semi")), UPSERT)
+    return table.read()

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from hoopla.plans import ingest, report_jobs, source_jobs
+from hoopla.sources.versions import VersionedTable
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -47,10 +48,11 @@ def test_restating_gives_the_whole_report_once(spark):
     first = source_jobs.report_restate(spark, root, store=store)
     assert first.columns == want.columns
     assert_same_rows(first.collect(), want.collect(), want.columns)
-    folder = os.path.join(store, "analytics", "season_report_by_season", "season=1999")
-    before = sorted(os.listdir(folder))
+    table = VersionedTable(spark, os.path.join(store, "analytics", "season_report_by_season"), want.schema)
+    kept = lambda: [f for f in table.version().folders if f.endswith("/season=1999")]
+    before = kept()
     assert_same_rows(source_jobs.report_restate(spark, root, store=store).collect(), want.collect(), want.columns)
-    assert sorted(os.listdir(folder)) == before
+    assert kept() == before != []
 
 
 def test_rules_that_differ_only_in_time_are_repeated(spark):
