@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoopla.functions.scoring import SCORED_STATS
+from hoopla.operators import ageing, bootstrap, career_filter, likelihood, screening
 from hoopla.operators import exploration as X
 from hoopla.operators import features as FE
 from hoopla.operators import forecast as FC
@@ -229,22 +233,51 @@ def progression_classifier(spark: SparkSession, root: str, split: int = FC.DEFAU
 
 def model_evaluation(spark: SparkSession, root: str, split: int = FC.DEFAULT_SPLIT) -> DataFrame:
     """RMSE, MAE and R² of each forecast against the same held-out seasons."""
-    from pyspark.sql import functions as F
+    feats = materialized_features(spark, root)
+    naive = FC.persistence_forecast(feats, split).withColumn("model", F.lit("persistence"))
+    return FC.evaluate(naive.unionByName(_model_predictions(feats, split)), feats)
+
+
+def _model_predictions(feats: DataFrame, split: int) -> DataFrame:
+    """Predictions of all forecast models for the test rows."""
+    trend = FC.trend_forecast(feats.select("player_id", "season", "ppg")).where(F.col("season") >= split - 1)
+    found = {
+        "linear": FC.linear_forecast(feats, split), "forest": FC.forest_forecast(feats, split),
+        "boosted": FC.boosted_forecast(feats, split), "trend": trend,
+    }
+    rows = [p.select("player_id", "season", "prediction", F.lit(m).alias("model")) for m, p in found.items()]
+    return reduce(DataFrame.unionByName, rows)
 
+
+def model_confidence(spark: SparkSession, root: str, split: int = FC.DEFAULT_SPLIT, seed: int = 7) -> DataFrame:
+    """What each forecast model gains on predicting no change, with a 95 % interval from drawing players at random."""
     feats = materialized_features(spark, root)
-    preds = [
-        FC.persistence_forecast(feats, split).withColumn("model", F.lit("persistence")),
-        FC.linear_forecast(feats, split).withColumn("model", F.lit("linear")),
-        FC.forest_forecast(feats, split).withColumn("model", F.lit("forest")),
-        FC.boosted_forecast(feats, split).withColumn("model", F.lit("boosted")),
-        FC.trend_forecast(feats.select("player_id", "season", "ppg"))
-        .where(F.col("season") >= split - 1).select("player_id", "season", "prediction")
-        .withColumn("model", F.lit("trend")),
-    ]
-    union = preds[0]
-    for p in preds[1:]:
-        union = union.unionByName(p.select("player_id", "season", "prediction", "model"))
-    return FC.evaluate(union, feats)
+    return bootstrap.gain_intervals(_model_predictions(feats, split), feats, ["linear", "forest", "boosted", "trend"], seed=seed)
+
+
+def forecast_ranges(spark: SparkSession, root: str, split: int = FC.DEFAULT_SPLIT) -> DataFrame:
+    """Next season's points per game from the whole career so far, with the range that holds it with 80 % probability."""
+    return career_filter.forecast_ranges(common.rates(spark, root), split)
+
+
+def return_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each player of the newest season plays in the next one."""
+    return likelihood.return_forecast(feature_table(spark, root))
+
+
+def progression_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Which traits push towards progression or regression, how strongly, and with what standard error."""
+    return likelihood.progression_drivers(feature_table(spark, root))
+
+
+def ageing_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Smooth effect of age on a player's own points per game, 0 at the peak age."""
+    return ageing.ageing_effect(feature_table(spark, root))
+
+
+def predictor_screening(spark: SparkSession, root: str) -> DataFrame:
+    """How much each statistic tells about next season's changes, links of any shape included."""
+    return screening.predictor_screening(materialized_features(spark, root, extra=["delta_rpg", "delta_apg"]))
 
 
 def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:

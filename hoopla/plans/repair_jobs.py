@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hoopla.functions.scoring import SCORED_STATS, rule_set_weights, with_score
-from hoopla.operators import repair
+from hoopla.operators import misspellings, repair
 from hoopla.operators.report import pair_first_rows
 from hoopla.plans import common, ingest
 from hoopla.session import checkpoint_root, fresh_run_dir, join_path
@@ -36,6 +36,11 @@ def missing_id_repair(spark: SparkSession, root: str) -> DataFrame:
     return repair.missing_id_repair(common.current_facts(spark, root, ["player_id", "player_name", "age"]))
 
 
+def misspelt_names(spark: SparkSession, root: str) -> DataFrame:
+    """Names that are probably misspellings of one another, with the ids and birth years found under both."""
+    return misspellings.misspelt_names(common.current_facts(spark, root, ["player_id", "player_name", "age"]))
+
+
 def refresh_impact(spark: SparkSession, root: str, as_of_year: int = 2026) -> DataFrame:
     """What replacing the seasons that the feed delivered would do to each player's fantasy score."""
     checkpoint_root(spark)
