@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hoopla.functions.scoring import SCORED_STATS, rule_set_weights, with_score
-from hoopla.operators import misspellings, repair
+from hoopla.operators import estimates, misspellings, repair
 from hoopla.operators.report import pair_first_rows
 from hoopla.plans import common, ingest
 from hoopla.session import checkpoint_root, fresh_run_dir, join_path
@@ -41,6 +41,16 @@ def misspelt_names(spark: SparkSession, root: str) -> DataFrame:
     return misspellings.misspelt_names(common.current_facts(spark, root, ["player_id", "player_name", "age"]))
 
 
+def missing_stat_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Fantasy scores of player-seasons with missing statistics, as recorded and with estimates in their place."""
+    return estimates.missing_stat_estimates(common.panel(spark, root), rule_set_weights(tables.scoring_rules(spark, root)))
+
+
+def report_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which fantasy score each player-season had in the report, from when until when."""
+    return estimates.score_history(tables.player_totals(spark, root), rule_set_weights(tables.scoring_rules(spark, root)))
+
+
 def refresh_impact(spark: SparkSession, root: str, as_of_year: int = 2026) -> DataFrame:
     """What replacing the seasons that the feed delivered would do to each player's fantasy score."""
     checkpoint_root(spark)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopla.operators import comparable, features, outlook
+from hoopla.operators import comparable, features, outlook, twins
 from hoopla.plans import common
 from hoopla.plans.feature_jobs import materialized_features
 from hoopla.session import checkpoint_root
@@ -28,3 +28,8 @@ def draft_board(spark: SparkSession, root: str, replacement_rank: int = 30) -> D
 def comparable_players(spark: SparkSession, root: str) -> DataFrame:
     """The ten earlier player-seasons most like each current player's, and how scoring went on after them."""
     return comparable.comparable_players(materialized_features(spark, root))
+
+
+def career_twins(spark: SparkSession, root: str) -> DataFrame:
+    """For each current player the finished career that began most like theirs, and what was still to come in it."""
+    return twins.career_twins(common.rates(spark, root))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -43,11 +46,6 @@ def request_pages(url: str, timeout: float = 30) -> Callable[[DataFrame], DataFr
 
     def ask(requests: DataFrame) -> DataFrame:
         def run(frames):
-            import datetime as dt
-            import uuid
-
-            import pandas as pd
-
             for frame in frames:
                 for season, page, number in frame.itertuples(index=False):
                     address, now = url.format(season=season, page=page), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
