@@ -25,6 +25,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopla.session import checkpoint_root
+
 #: Shorter payloads are always stored, since a revisit record would save nothing.
 MIN_REVISIT_BYTES = 100
 CAPTURES_PER_BLOCK = 3000
@@ -113,7 +115,11 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
         F.sha2(payload, 256).alias("digest"),
     )
     stored = F.octet_length("payload") >= MIN_REVISIT_BYTES
-    firsts = rows.where(stored).groupBy("digest").agg(F.min("page_id").alias("first_page"))
+    # Only payloads that occur twice are looked up, and they are stored first, so that Spark can split the join of a
+    # payload that most pages share.
+    checkpoint_root(spark)
+    firsts = rows.where(stored).groupBy("digest").agg(F.min("page_id").alias("first_page"), F.count("*").alias("pages"))
+    firsts = firsts.where("pages > 1").drop("pages").checkpoint()
     records = rows.join(firsts, "digest", "left").select(
         "page_id", "url", "payload", "digest", F.when(F.col("first_page") < F.col("page_id"), F.col("first_page")).alias("refers_to")
     )
@@ -124,7 +130,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
         try:
             for batch in batches:
                 captures = []
-                for row in batch.to_pylist():
+                for row in (r for low in range(0, batch.num_rows, 100) for r in batch.slice(low, 100).to_pylist()):
                     if sink is None or at > ARCHIVE_BYTES:
                         if sink is not None:
                             sink.close()

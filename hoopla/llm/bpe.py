@@ -12,6 +12,7 @@ import json
 import re
 import unicodedata
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -25,6 +26,23 @@ from hoopla.llm.word_arrays import map_texts
 
 #: Words kept with their token ids in a task before the store starts afresh; bounds its memory.
 KNOWN_WORDS = 400_000
+#: Characters that Unicode made letters or digits after version 16, by which the published tokenizer goes; to it they
+#: are symbols.
+LATER_LETTERS = (
+    r"\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c-\uab6d"
+    r"\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    r"\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    r"\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    r"\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168"
+    r"\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    r"\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    r"\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f"
+)
+#: Capitals that Python does not know yet: first, last, and the distance to their small letters.
+LATER_CAPITALS = (
+    (0x1C89, 0x1C89, 1), (0xA7CB, 0xA7CB, -42343), (0xA7CC, 0xA7CC, 1), (0xA7CE, 0xA7CE, 1), (0xA7D2, 0xA7D2, 1), (0xA7D4, 0xA7D4, 1),
+    (0xA7DA, 0xA7DA, 1), (0xA7DC, 0xA7DC, -42561), (0x10D50, 0x10D65, 32), (0x16EA0, 0x16EB8, 27),
+)
 
 
 def _byte_symbols() -> list[str]:
@@ -130,6 +148,10 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, known_words: int = KNOWN_WORDS) -> None:
         self.vocabulary, self.limit = vocabulary, known_words
         self.words = regex.compile(vocabulary.pattern)
+        self.small = {c: c + distance for first, last, distance in LATER_CAPITALS for c in range(first, last + 1)}
+        self.later = regex.compile(f"[{LATER_LETTERS}{''.join(map(chr, self.small))}]")
+        known = [(kind, f"[{kind}--[{LATER_LETTERS}]]") for kind in (r"\p{L}", r"\p{N}")]
+        self.careful_words = regex.compile(reduce(lambda pattern, swap: pattern.replace(*swap), known, vocabulary.pattern), regex.V1)
         self.ascii_words = re.compile(vocabulary.pattern.replace(r"\p{L}", "a-zA-Z").replace(r"\p{N}", "0-9"), re.ASCII)
         self.added = regex.compile("(" + "|".join(map(regex.escape, vocabulary.added)) + ")") if vocabulary.added else None
         self._forget()
@@ -148,7 +170,10 @@ class Encoder:
     def cut_plain(self, text: str) -> list[str]:
         if text.isascii():
             return self.ascii_words.findall(text.lower())
-        return self.words.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        text, words = unicodedata.normalize("NFC", text), self.words
+        if self.later.search(text):
+            text, words = text.translate(self.small), self.careful_words
+        return words.findall(text.replace("Σ", "σ").lower())
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one array, and each text's first place in it (one more at the end)."""

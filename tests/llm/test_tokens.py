@@ -32,3 +32,11 @@ def test_encoder_forgets_words_without_changing_tokens():
     small, large = bpe.Encoder(vocabulary, known_words=50), bpe.Encoder(vocabulary)
     for text in texts:
         assert small.encode([text])[0].tolist() == large.encode([text])[0].tolist()
+
+
+def test_every_character_is_cut_and_lower_cased_like_the_library():
+    library, encoder = Tokenizer.from_file(word_vocabulary()), bpe.Encoder(bpe.Vocabulary.load(word_vocabulary()))
+    points = [chr(c) for c in range(1, 0x110000) if not 0xD800 <= c < 0xE000 and not 0xE0200 <= c]
+    texts = [" ".join(f"a{c}b {c}!" for c in points[low : low + 2000]) for low in range(0, len(points), 2000)]
+    for text, found in zip(texts, library.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert encoder.encode([text])[0].tolist() == found.ids
