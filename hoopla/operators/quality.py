@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hoopla.functions.names import clean_name
 from hoopla.operators.panel import COMBINED_TEAM
 from hoopla.operators.graph import connected_components
+from hoopla.session import checkpoint_root
 
 
 def duplicate_rows_audit(facts: DataFrame) -> DataFrame:
@@ -113,13 +114,17 @@ def name_conflicts(current: DataFrame) -> DataFrame:
 def player_identity_links(current: DataFrame) -> DataFrame:
     """Connected components of the id–name graph, labelled by the smallest id.
 
-    Ids are linked through the cleaned names they share, over chains of any length.
+    Ids are linked through the cleaned names they share, over chains of any length.  A name that only one id has
+    links nothing, so such names are left out before the components are sought, and few edges remain.
     """
-    pairs = id_names(current, keep_null_names=False)
+    checkpoint_root(current.sparkSession)
+    pairs = id_names(current, keep_null_names=False).checkpoint()
+    shared = pairs.groupBy("name").agg(F.count("*").alias("ids")).where("ids > 1").select("name")
     # The prefixes keep ids and names apart and sort ids first, so an id labels each component.
-    edges = pairs.select(F.concat(F.lit("i"), "player_id").alias("id"), F.concat(F.lit("n"), "name").alias("name"))
+    edges = pairs.join(shared, "name").select(F.concat(F.lit("i"), "player_id").alias("id"), F.concat(F.lit("n"), "name").alias("name"))
     ids = connected_components(edges, "id", "name").where(F.col("node").startswith("i"))
-    labels = ids.select(F.expr("substring(node, 2)").alias("player_id"),
-                        F.expr("substring(component, 2)").alias("component")).checkpoint()
+    linked = ids.select(F.expr("substring(node, 2)").alias("player_id"), F.expr("substring(component, 2)").alias("component"))
+    labels = pairs.select("player_id").distinct().join(linked, "player_id", "left").select(
+        "player_id", F.coalesce("component", "player_id").alias("component")).checkpoint()
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
     return labels.join(sizes, "component").select("player_id", "component", "component_size")

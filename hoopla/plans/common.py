@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopla.functions.scoring import STANDARD_RULE_SET, rule_set_weights, with_score
+from hoopla.functions.scoring import SCORED_STATS, STANDARD_RULE_SET, rule_set_weights, with_score
 from hoopla.operators.current import current_rows
 from hoopla.operators.features import current_bio, with_rates
 from hoopla.operators.panel import PANEL_COUNTS, player_season_panel
 from hoopla.operators.report import first_row_per_group
+from hoopla.session import checkpoint_root
 from hoopla.sources import tables
 
 PANEL_INPUT = ["player_id", "season", "source_ordinal", "loaded_at", "team", "age", "position"] + PANEL_COUNTS
@@ -24,6 +25,12 @@ def current_facts(spark: SparkSession, root: str, columns: list[str] | None = No
     return current_rows(facts)
 
 
+def stored_facts(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """:func:`current_facts`, stored for jobs that read them more than once."""
+    checkpoint_root(spark)
+    return current_facts(spark, root, columns).checkpoint()
+
+
 def panel(spark: SparkSession, root: str) -> DataFrame:
     return player_season_panel(current_facts(spark, root, PANEL_INPUT))
 
@@ -40,10 +47,12 @@ def bio(spark: SparkSession, root: str) -> DataFrame:
 
 def pair_scores(spark: SparkSession, root: str, rule_set: str = STANDARD_RULE_SET) -> DataFrame:
     """Fantasy score of each non-NULL (player_id, season): its lowest-ordinal current row's score."""
-    from hoopla.functions.scoring import SCORED_STATS
+    current = current_facts(spark, root, ["player_id"] + SCORED_STATS)
+    return scores_of_pairs(current, rule_set_weights(tables.scoring_rules(spark, root), rule_set))
+
 
-    cur = current_facts(spark, root, ["player_id"] + SCORED_STATS).where(F.col("player_id").isNotNull())
-    scored = with_score(cur, rule_set_weights(tables.scoring_rules(spark, root), rule_set))
+def scores_of_pairs(current: DataFrame, weights: DataFrame) -> DataFrame:
+    scored = with_score(current.where(F.col("player_id").isNotNull()), weights)
     first = first_row_per_group(scored, ["player_id", "season"], "source_ordinal",
                                 ["player_id", "season", "source_ordinal", "fantasy_score"])
     return first.select("player_id", "season", "fantasy_score")

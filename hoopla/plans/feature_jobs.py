@@ -7,12 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopla.functions.scoring import SCORED_STATS
+from hoopla.functions.scoring import SCORED_STATS, rule_set_weights
 from hoopla.operators import ageing, bootstrap, career_filter, likelihood, screening
 from hoopla.operators import exploration as X
 from hoopla.operators import features as FE
 from hoopla.operators import forecast as FC
 from hoopla.operators import report as R
+from hoopla.operators.panel import player_season_panel as panel_of
 from hoopla.plans import common
 from hoopla.sources import tables
 
@@ -45,13 +46,13 @@ def true_shooting(spark: SparkSession, root: str) -> DataFrame:
 def usage_rate(spark: SparkSession, root: str) -> DataFrame:
     """Usage rate of each team spell: the share of its team's possessions the player used while on court."""
     cols = ["player_id", "team", "minutes_total", "two_attempts", "three_attempts", "ft_attempts", "turnovers"]
-    return FE.usage_rate(common.current_facts(spark, root, cols)).drop("minutes_total")
+    return FE.usage_rate(common.stored_facts(spark, root, cols)).drop("minutes_total")
 
 
 def player_season_usage(spark: SparkSession, root: str) -> DataFrame:
     """Minutes-weighted usage rate of each player-season over its team spells, a candidate predictor."""
     cols = ["player_id", "team", "minutes_total", "two_attempts", "three_attempts", "ft_attempts", "turnovers"]
-    return FE.player_season_usage(FE.usage_rate(common.current_facts(spark, root, cols)))
+    return FE.player_season_usage(FE.usage_rate(common.stored_facts(spark, root, cols)))
 
 
 def plus_minus(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +140,9 @@ def team_season_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def career_totals(spark: SparkSession, root: str) -> DataFrame:
     """Career span, totals, scoring rate and summed standard fantasy score per player."""
-    return X.career_totals(common.panel(spark, root), common.pair_scores(spark, root))
+    current = common.stored_facts(spark, root, list(dict.fromkeys([*common.PANEL_INPUT, *SCORED_STATS])))
+    scores = common.scores_of_pairs(current, rule_set_weights(tables.scoring_rules(spark, root)))
+    return X.career_totals(panel_of(current), scores)
 
 
 def season_leaders(spark: SparkSession, root: str) -> DataFrame:
@@ -164,8 +167,6 @@ def age_curve_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def rule_set_scores(spark: SparkSession, root: str) -> DataFrame:
     """Fantasy score of each player-season under every rule set that has no repeated stat."""
-    from hoopla.functions.scoring import SCORED_STATS
-
     cur = common.current_facts(spark, root, ["player_id"] + SCORED_STATS)
     return R.rule_set_scores(cur, tables.scoring_rules(spark, root))
 

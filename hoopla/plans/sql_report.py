@@ -26,7 +26,9 @@ WITH scored AS (
 ranked AS (
   SELECT *,
     row_number() OVER (PARTITION BY player_id, season, name ORDER BY source_ordinal) AS group_rank,
-    first_value(score) OVER (PARTITION BY player_id, season ORDER BY source_ordinal) AS pair_score
+    -- Rows without an id get no score; their names spread them over many partitions.
+    first_value(score) OVER (PARTITION BY player_id, season, CASE WHEN player_id IS NULL THEN name END
+                             ORDER BY source_ordinal) AS pair_score
   FROM scored
 )
 SELECT player_id, name, season, games, minutes_pg, points, assists, rebounds, steals, blocks, turnovers,

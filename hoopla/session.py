@@ -46,16 +46,18 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from the SparkContext or ``spark.checkpoint.dir``; when neither is
-    set, a folder below the store root is used.  Jobs that cut lineage or
-    keep streaming progress write below it.
+    Read from the SparkContext or ``spark.checkpoint.dir``.  When neither is
+    set, a local session uses a folder below the store root, and a cluster
+    raises an error.  Jobs that cut lineage or keep streaming progress write
+    below it.
     """
     path = spark.sparkContext.getCheckpointDir()
     if path:
         return path
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not path:
-        # Unset: fall back to a folder in the store, which is shared storage.
         path = store_root(spark).rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(path)
     return spark.sparkContext.getCheckpointDir() or path

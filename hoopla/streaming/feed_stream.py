@@ -212,8 +212,10 @@ def stream_quarantine_summary(spark: SparkSession, paths: FeedStreamPaths) -> Da
 
 
 def read_stream_report(spark: SparkSession, paths: FeedStreamPaths) -> DataFrame:
+    """The stored report, sorted; empty while no page had a good fetch."""
+    types = {f.name: f.dataType.simpleString() for f in INGESTED_FACTS.fields} | {"fantasy_score": "double"}
     cols = report.REPORT_COLUMNS + ["fantasy_score"]
-    df = spark.read.parquet(paths.report)
+    df = _read_or_empty(spark, paths.report, ", ".join(f"{c} {types[c]}" for c in cols))
     return df.select(*cols).orderBy(F.col("name").asc_nulls_first(), F.col("season").asc_nulls_first(),
                                     F.col("player_id").asc_nulls_first())
 
@@ -221,6 +223,8 @@ def read_stream_report(spark: SparkSession, paths: FeedStreamPaths) -> DataFrame
 # ------------------------------------------------------------ fetch health
 
 HEALTH_COLUMNS = ["window_start", "season", "fetches", "good", "empty", "malformed", "failed"]
+HEALTH_SCHEMA = ("window_start timestamp, season int, fetches bigint, good bigint, empty bigint, malformed bigint, "
+                 "failed bigint, hour_date date")
 
 
 def fetch_health_stream(pages: DataFrame) -> DataFrame:
@@ -247,10 +251,8 @@ def run_fetch_health(spark: SparkSession, source: str, target: str, checkpoint:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         checkpoint_root(s)
-        schema = "window_start timestamp, season int, fetches bigint, good bigint, empty bigint, " \
-                 "malformed bigint, failed bigint"
         days = batch.select(F.to_date("window_start").alias("hour_date")).distinct()
-        old = _read_or_empty(s, target, schema + ", hour_date date").join(days, "hour_date", "left_semi").drop("hour_date")
+        old = _read_or_empty(s, target, HEALTH_SCHEMA).join(days, "hour_date", "left_semi").drop("hour_date")
         keep = old.join(batch.select("window_start", "season"), ["window_start", "season"], "left_anti")
         merged = keep.unionByName(batch.select(*HEALTH_COLUMNS)).withColumn(
             "hour_date", F.to_date("window_start")).checkpoint(eager=True)
@@ -263,4 +265,4 @@ def run_fetch_health(spark: SparkSession, source: str, target: str, checkpoint:
 
 
 def read_fetch_health(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*HEALTH_COLUMNS)
+    return _read_or_empty(spark, target, HEALTH_SCHEMA).select(*HEALTH_COLUMNS)

@@ -130,3 +130,11 @@ def test_a_stopped_batch_is_finished_and_progress_belongs_to_the_store(spark, mo
     FS.run_feed_stream(spark, landing, other, 2026)
     assert sum(r["fetches"] for r in FS.stream_load_audit(spark, other).collect()) == table.num_rows
     assert sum(r["fetches"] for r in FS.stream_load_audit(spark, paths).collect()) == table.num_rows
+
+
+def test_streams_over_a_table_without_rows(spark):
+    root = tempfile.mkdtemp(prefix="no-pages-")
+    for name in ("feed_pages", "scoring_rules"):
+        tables.read_table(spark, data_dir("sf0.001"), name).limit(0).write.parquet(f"{root}/{name}.parquet")
+    for job in (feed_jobs.stream_season_scores, feed_jobs.fetch_health_windows, feed_jobs.feed_stream_ingest):
+        assert job(spark, root).count() == 0
