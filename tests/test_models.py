@@ -129,7 +129,7 @@ def test_percent_changes_follow_least_squares(spark):
     rows = [(str(i), 2010 + i % 15, *map(float, t), *(float(t @ rng.normal(size=6)) for _ in range(3))) for i, t in enumerate(traits)]
     names = ["player_id", "season", "ppg", "rpg", "apg", "mpg", "age", "tenure", "pct_ppg", "pct_rpg", "pct_apg"]
     frame = spark.createDataFrame(rows, names)
-    got = {r["player_id"]: tuple(r)[2:] for r in FC.pct_change_forecast(frame, split=2021).collect()}
+    got = {r["player_id"]: tuple(r)[2:] for r in forecast.pct_change_forecast(frame, split=2021).collect()}
     terms = lambda r: [1, *r[2:7], r[6] ** 2, r[7]]
     past = [r for r in rows if r[1] <= 2019]
     weights = np.linalg.lstsq(np.array([terms(r) for r in past]), np.array([r[8:] for r in past]), rcond=None)[0]
