@@ -7,11 +7,13 @@ of rules that share a mask; numpy takes the step for all URLs of a batch togethe
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -118,6 +120,30 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def canonical_target(host: str, path: str) -> str:
+    """What the globs see: no user, port or final dot in the host, plain letters decoded and dot segments resolved."""
+    host = re.sub(r":[0-9]*$", "", host.rpartition("@")[2]).rstrip(".")
+    plain = lambda m: c if re.fullmatch(r"[A-Za-z0-9._~-]", c := chr(int(m[1], 16))) else m[0].upper()
+    parts, kept = re.sub("%([0-9A-Fa-f]{2})", plain, path).split("/"), []
+    for part in parts[1:]:
+        if part == "..":
+            kept = kept[:-1]
+        elif part != ".":
+            kept.append(part)
+    if parts[-1] in (".", ".."):
+        kept.append("")
+    return "/".join([f".{host}{parts[0]}", *kept])
+
+
+def _canonical(targets: pa.Array, hosts: pa.Array, paths: pa.Array) -> pa.Array:
+    """Targets of a batch; only those with a user, port, percent code or dot segment are made anew."""
+    other = pc.match_substring_regex(targets, r"[%@:]|/\.|\./")
+    if not pc.any(other).as_py():
+        return targets
+    changed = [canonical_target(h, p) for h, p in zip(hosts.filter(other).to_pylist(), paths.filter(other).to_pylist(), strict=True)]
+    return pc.replace_with_mask(targets, other, pa.array(changed, targets.type))
+
+
 def filter_urls(
     pages: DataFrame,
     key: str = "page_id",
@@ -128,24 +154,23 @@ def filter_urls(
     """Judge every URL: ``key``, ``host``, ``path``, ``rule``, ``verdict`` and ``glob``.
 
     ``rule`` names the longest host rule that fits, and decides the verdict.  Without one, ``verdict`` is block
-    if a glob of ``blocked`` fits (the first is returned as ``glob``), else allow.  A null URL or one without
+    if a glob of ``blocked`` fits the canonical URL (the first is returned as ``glob``), else allow.  A null URL or one without
     ``://`` has an empty host and path and is allowed.  Repeated rows are judged each; other columns are not read.
     """
     rows = pages.select(F.col(key).alias("key"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     rows = rows.withColumn("target", F.concat(F.lit("."), "host", "path"))
     ranked = sorted(rules, key=lambda r: -len(r.name))
-    made: list[GlobAutomaton] = []
+    made: list[tuple[GlobAutomaton, GlobAutomaton]] = []
 
     def compute(batch: pa.RecordBatch) -> pa.RecordBatch:
-        automaton = made[0] if made else GlobAutomaton([*(r.glob for r in ranked), *blocked])
-        made[:] = [automaton]
-        fits = automaton.fits(batch.column(3))
+        hosts, globs = made[0] if made else (GlobAutomaton([r.glob for r in ranked]), GlobAutomaton(blocked))
+        made[:] = [(hosts, globs)]
         first = lambda part, names: [
             names[i] if any_fits else None for i, any_fits in zip(part.argmax(1).tolist(), part.any(1).tolist(), strict=True)
         ]
         none = [None] * batch.num_rows
-        rule = first(fits[:, : len(ranked)], ranked) if ranked else none
-        glob = first(fits[:, len(ranked) :], blocked) if blocked else none
+        rule = first(hosts.fits(batch.column(3)), ranked) if ranked else none
+        glob = first(globs.fits(_canonical(batch.column(3), batch.column(1), batch.column(2))), blocked) if blocked else none
         glob = [None if r else g for r, g in zip(rule, glob, strict=True)]
         verdict = [r.verdict if r else "block" if g else "allow" for r, g in zip(rule, glob, strict=True)]
         text = lambda values: pa.array(values, pa.string())

@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from zlib import crc32
@@ -110,10 +111,27 @@ def _hidden_elements(page: str) -> dict[int, int]:
     return ends
 
 
+@lru_cache(maxsize=1_000)
+def _ended_by(tag: str) -> tuple[str, ...]:
+    """Open elements that a new element of this kind ends."""
+    return (*[name for name, by in CLOSED_BY.items() if tag in by], *(("p",) if tag in BLOCK_TAGS else ()))
+
+
 def parse_page(page: str, tree: Tree) -> None:
     """Append a page's elements and texts to the tree; markup that was never closed is closed where it must be."""
     root = tree.add(-1)
     open_tags: list[tuple[str, int]] = [("", root)]  # (tag, node that holds the text inside it)
+    count: Counter[str] = Counter()  # open elements by tag, so that tags which match none cost nothing
+
+    def close(place: int) -> int:
+        """Close all elements from a place on; returns how many of them were links."""
+        links = 0
+        for tag, _ in open_tags[place:]:
+            count[tag] -= 1
+            links += tag == "a"
+        del open_tags[place:]
+        return links
+
     block, links, at = 0, 0, 0
     hidden = _hidden_elements(page)
     while found := _MARKUP.search(page, at):
@@ -128,18 +146,17 @@ def parse_page(page: str, tree: Tree) -> None:
             _text(tree, open_tags[-1][1], block, " ", 0)
         block += is_block
         if closing:
-            place = len(open_tags) - 1
-            while place and open_tags[place][0] != tag:
-                place -= 1
-            if place:
-                links -= sum(t == "a" for t, _ in open_tags[place:])
-                del open_tags[place:]
+            if count[tag] > 0:
+                place = len(open_tags) - 1
+                while open_tags[place][0] != tag:
+                    place -= 1
+                links -= close(place)
         elif tag not in VOID_TAGS:
-            for place in range(len(open_tags) - 1, 0, -1):
+            ended = _ended_by(tag)
+            for place in range(len(open_tags) - 1, 0, -1) if ended and any(count[name] > 0 for name in ended) else ():
                 name = open_tags[place][0]
-                if (name == "p" and is_block) or tag in CLOSED_BY.get(name, ()):
-                    links -= sum(t == "a" for t, _ in open_tags[place:])
-                    del open_tags[place:]
+                if name in ended:
+                    links -= close(place)
                     break
                 if name in BLOCK_TAGS:
                     break
@@ -147,6 +164,7 @@ def parse_page(page: str, tree: Tree) -> None:
             if is_block or _NAMES.search(attributes):
                 node = tree.add(node, tag, attributes)
             open_tags.append((tag, node))
+            count[tag] += 1
             links += tag == "a"
     if at < len(page):
         _text(tree, open_tags[-1][1], block, page[at:], links)
@@ -240,6 +258,8 @@ OTHER_ELEMENTS = (
     'div class="subscribe"', 'div class="login"', 'div class="search"', 'div class="comment"',
     'div class="comments"', 'section class="comments"', 'section id="comments"', 'ol class="comment-list"',
     'div class="reply"', 'div role="navigation"', 'div role="banner"', 'div role="contentinfo"',
+    'div class="gdpr"', 'div class="privacy"', 'div class="topbar"', 'div class="toolbar"', 'div class="masthead"', 'div class="subnav"',
+    'div id="disqus_thread"', 'div id="respond"', 'div class="discussion"', 'div class="responses"', 'div class="sponsor"',
     'div role="complementary"', 'div class="pagination"', 'div class="tags"', 'div class="disclaimer"', 'span class="ad"', 'span class="share"',
 )
 
@@ -249,11 +269,12 @@ def labelled_pages(pages: int = 300, seed: int = 7) -> tuple[Tree, np.ndarray]:
 
     Each page has one region of main text among several other regions; now and then another region lies inside
     the main text, as adverts do.  Both kinds hold the same plain elements, so only structure tells them apart.
+    Some pages are laid out with a table, whose cells have no names; there menus are told by their links.
     """
     rng = random.Random(seed)
     tree, labels = Tree(), []
 
-    def region(parent: int, element: str, label: int, depth: int = 0) -> None:
+    def region(parent: int, element: str, label: int, depth: int = 0, links: float = 0.4) -> None:
         tag, _, attributes = element.partition(" ")
         node = tree.add(parent, tag, attributes)
         labels.append(label)
@@ -262,7 +283,7 @@ def labelled_pages(pages: int = 300, seed: int = 7) -> tuple[Tree, np.ndarray]:
             child = tree.add(node, inner)
             labels.append(label)
             tree.letters[child] = rng.randint(2, 400)
-            tree.linked[child] = tree.letters[child] * (rng.random() < (0.05 if label else 0.4))
+            tree.linked[child] = tree.letters[child] * (rng.random() < (0.05 if label else links))
             if inner in ("ul", "ol", "table", "div", "section"):
                 tree.letters[child] = tree.linked[child] = 0
                 leaf = tree.add(child, {"ul": "li", "ol": "li", "table": "tr"}.get(inner, "p"))
@@ -281,13 +302,21 @@ def labelled_pages(pages: int = 300, seed: int = 7) -> tuple[Tree, np.ndarray]:
         if rng.random() < 0.5:
             outer = tree.add(outer, "div", rng.choice(("", 'class="page"', 'class="container"', 'id="wrapper"')))
             labels.append(bare)
+        layout = not bare and rng.random() < 0.15
+        if layout:
+            outer = tree.add(outer, "table")
+            labels.append(0)
         others = [rng.choice(OTHER_ELEMENTS) for _ in range(rng.randint(0 if bare else 1, 6))]
-        place = rng.randint(0, len(others))
+        place, row = rng.randint(0, len(others)), -1
         for element in [*others[:place], "", *others[place:]]:
-            if element or not bare:
+            if layout:
+                if row < 0 or rng.random() < 0.5:
+                    row = tree.add(outer, "tr")
+                    labels.append(0)
+                region(row, "td", int(not element), links=0.95)
+            elif element or not bare:
                 region(outer, element or rng.choice(CONTENT_ELEMENTS), int(not element))
-                continue
-            for _ in range(rng.randint(1, 6)):
+            for _ in range(0 if element or not bare else rng.randint(1, 6)):
                 child = tree.add(outer, rng.choice(("p", "p", "p", "h1", "h2", "blockquote")))
                 labels.append(1)
                 tree.letters[child] = rng.randint(2, 400)
@@ -307,7 +336,8 @@ def page_texts(model: PageModel, pages: list[str | None]) -> list[str]:
         for node, block, text in tree.pieces[at:end]:
             if content[node]:
                 blocks.setdefault(block, []).append(text)
-        lines = (" ".join(html.unescape("".join(b)).split()) for b in blocks.values())
+        # References are decoded piece by piece: markup between the parts of one keeps them apart.
+        lines = (" ".join("".join(map(html.unescape, b)).split()) for b in blocks.values())
         out.append("\n".join(line for line in lines if line))
         at = end
     return out

@@ -88,6 +88,22 @@ def test_page_text_goes_on_after_elements_that_are_empty_or_never_closed(spark):
     assert got == dict(enumerate([*(f"First part\n{x}Second part" for x in inner.values()), "First part"]))
 
 
+def test_page_text_of_unusual_layouts(spark):
+    story = "<p>The first of two paragraphs about rivers and the towns beside them.</p><p>The second one goes on for a while.</p>"
+    text = "The first of two paragraphs about rivers and the towns beside them.\nThe second one goes on for a while."
+    pages = {  # made-up pages
+        f"<div class='gdpr'>We value your privacy.</div><div class='content'>{story}</div>": text,
+        f"<article>{story}</article><div id='disqus_thread'><p>Nice story!</p></div>": text,
+        f"<div class='topbar'>Call us</div><article>{story}</article>": text,
+        f"<table><tr><td><a href=a>Home</a> <a href=b>News</a></td></tr><tr><td>{story}</td></tr></table>": text,
+        f"<article>{story}<p>a &<b>lt;</b> b &lt; c</article>": f"{text}\na &lt; b < c",
+        "<b>" * 30_000 + "</i>" * 30_000 + f"<article>{story}</article>": text,
+    }
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    got = {r["page_id"]: r["text"] for r in web_pages.extract_pages(rows).collect()}
+    assert got == dict(enumerate(pages.values()))
+
+
 def test_node_marginals_equal_summing_over_all_labellings():
     rng = np.random.default_rng(2)
     tree = web_pages.Tree()

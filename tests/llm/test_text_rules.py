@@ -119,3 +119,15 @@ def test_longest_host_rule_decides(spark):
     got = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in url_rules.filter_urls(pages).collect()}
     assert got == dict(enumerate([*cases.values(), ("", "", None, "allow")]))
     assert url_rules.filter_urls(pages.limit(0)).count() == 0
+
+
+def test_globs_see_canonical_urls(spark):
+    cases = {
+        "http://me:pw@site.com:8080/%6Cogin/x": "*/login/**", "http://ads.site.com./x": ".ads.*/**", "http://s.com/a/../login/": "*/login/**",
+        "http://s.com/login/..": None, "http://s.com/./cart/x": "*/cart/**", "http://s.com/login%2Fx": None, "http://s.com:80": None, "http://s.com/%zz/../ads/1": "*/ads/**",
+    }
+    frame = spark.createDataFrame(list(enumerate(cases)), "page_id long, url string")
+    got = {r["page_id"]: (r["glob"], r["host"]) for r in url_rules.filter_urls(frame).collect()}
+    assert [got[i][0] for i in range(len(cases))] == list(cases.values())
+    assert got[0][1] == "me:pw@site.com:8080"  # the host itself stays as it is
+    assert url_rules.canonical_target("a.b", "/x/../../y/.") == ".a.b/y/"
