@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 from hoopla.llm import contamination, near_duplicates
+from tests.conftest import data_dir
 from tests.llm.samples import ODD_TEXTS, frame, sentence, shingles_of, words_of
 
 
@@ -89,3 +91,19 @@ def test_tiles_never_overlap_and_longest_come_first():
             places = [t[side] + k for t in tiles for k in range(t[2])]
             assert len(places) == len(set(places))
         assert all(item[i : i + n] == text[j : j + n] for i, j, n in tiles)
+
+
+def test_recall_over_all_pairs_of_a_corpus(spark):
+    documents = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").select("doc_id", "text")
+    sets = {r["doc_id"]: shingles_of(r["text"]) for r in documents.collect()}
+    holders: dict[tuple, list[int]] = {}
+    for i, shingles in sets.items():
+        for s in shingles:
+            holders.setdefault(s, []).append(i)
+    linked = {i: 0 for i in sets}
+    for i, shingles in sets.items():
+        shared = Counter(j for s in shingles for j in holders[s] if j != i)
+        linked[i] = sum(5 * n >= 4 * (len(shingles) + len(sets[j]) - n) for j, n in shared.items())
+    found = {r["doc_id"]: r["n_links"] for r in near_duplicates.link_near_duplicates(documents).collect()}
+    assert all(found[i] <= n for i, n in linked.items())
+    assert sum(found.values()) >= 0.98 * sum(linked.values()) > 100
