@@ -14,6 +14,14 @@ def tidy_name(column: str) -> Column:
     return F.trim(F.regexp_replace(clean_name(column, null_as=None), " +", " "))
 
 
+def _spread(side: DataFrame) -> DataFrame:
+    """A side of a join that is shuffled, never sent whole to every task.
+
+    Spark takes a table with exploded rows to be as small as it was before, and would pass it through the driver.
+    """
+    return side.hint("merge")
+
+
 def names_within_one_edit(names: DataFrame) -> DataFrame:
     """All pairs of different names that one inserted, deleted or replaced character turns into each other.
 
@@ -27,11 +35,11 @@ def names_within_one_edit(names: DataFrame) -> DataFrame:
         "id", "place", F.xxhash64(F.concat(F.expr("left(name, place - 1)"), F.expr("substring(name, place + 1)"))).alias("rest")
     )
     other = cut.select(F.col("id").alias("other"), "place", "rest")
-    replaced = cut.join(other, ["place", "rest"]).where("id < other").select("id", "other")
-    missing = names.select("id").join(other, F.col("id") == F.col("rest")).select("id", "other")
+    replaced = cut.join(_spread(other), ["place", "rest"]).where("id < other").select("id", "other")
+    missing = names.select("id").join(_spread(other), F.col("id") == F.col("rest")).select("id", "other")
     pairs = replaced.union(missing).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
     first, second = names.select(F.col("id").alias("a"), F.col("name").alias("x")), names.select(F.col("id").alias("b"), F.col("name").alias("y"))
-    found = pairs.join(first, "a").join(second, "b").where(F.levenshtein("x", "y", 1) == 1)
+    found = pairs.join(_spread(first), "a").join(_spread(second), "b").where(F.levenshtein("x", "y", 1) == 1)
     return found.select(F.least("x", "y").alias("name_a"), F.greatest("x", "y").alias("name_b"))
 
 
@@ -46,11 +54,13 @@ def misspelt_names(current: DataFrame) -> DataFrame:
     def shared(what: str) -> DataFrame:
         under = rows.select("name", what).dropna().distinct()
         first, second = (under.select(F.col("name").alias(f"name_{side}"), what) for side in "ab")
-        return pairs.join(first, "name_a").join(second, ["name_b", what]).groupBy("name_a", "name_b").agg(F.count("*").alias(f"shared_{what}"))
+        both = pairs.join(_spread(first), "name_a").join(_spread(second), ["name_b", what])
+        return _spread(both.groupBy("name_a", "name_b").agg(F.count("*").alias(f"shared_{what}")))
 
     out = pairs.join(shared("player_id"), ["name_a", "name_b"], "left").join(shared("born"), ["name_a", "name_b"], "left")
     for side in "ab":
-        out = out.join(counts.select(F.col("name").alias(f"name_{side}"), F.col("rows").alias(f"rows_{side}")), f"name_{side}")
+        counted = counts.select(F.col("name").alias(f"name_{side}"), F.col("rows").alias(f"rows_{side}"))
+        out = out.join(_spread(counted), f"name_{side}")
     zero = F.lit(0).cast("bigint")
     return out.select("name_a", "name_b", "rows_a", "rows_b", F.coalesce("shared_player_id", zero).alias("shared_ids"),
                       F.coalesce("shared_born", zero).alias("shared_birth_years"))

@@ -48,6 +48,14 @@ def test_misspelt_names_equal_all_pairs(spark):
     assert len(want) > 50
 
 
+def test_names_are_never_sent_whole_to_every_task(spark):
+    current = spark.createDataFrame([("Ana", "p", 2000, 20), ("Anna", "p", 2001, 21)], "player_name string, player_id string, season int, age int")
+    names = current.select(F.upper("player_name").alias("name"))
+    for found in (misspellings.names_within_one_edit(names), misspellings.misspelt_names(current)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_a_stopped_crawl_asks_for_no_finished_page_again(spark):
     # Made-up answers: page 1 is good at once, page 2 at the second request, page 3 never.
     pages = spark.createDataFrame([(2025, p) for p in (1, 2, 3)], "season int, page_no int")
