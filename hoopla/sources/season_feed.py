@@ -1,9 +1,9 @@
 """A Spark data source that fetches season-feed pages on the executors.
 
-``spark.read.format("season_feed")`` plans one input partition per
-(season, page) request, so the fetches run in parallel tasks and their
-responses land as rows with the landed-page schema (status, time, body,
-error).  Failures become rows with an error text instead of failing the job,
+``spark.read.format("season_feed")`` deals the (season, page) requests out to
+at most ``MOST_TASKS`` input partitions, so the fetches run in parallel tasks
+and their responses land as rows with the landed-page schema (status, time,
+body, error).  Failures become rows with an error text instead of failing the job,
 which is what the triage step expects.
 
 Options:
@@ -27,6 +27,10 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from hoopla.schemas import FEED_PAGES
 
 
+#: Tasks that a read is split into at most; beyond as many requests, each task makes several, one after the other.
+MOST_TASKS = 200
+
+
 def parse_seasons(spec: str) -> list[int]:
     out: list[int] = []
     for part in spec.split(","):
@@ -41,10 +45,12 @@ def parse_seasons(spec: str) -> list[int]:
     return out
 
 
-class PageRequest(InputPartition):
-    def __init__(self, season: int, page_no: int, url: str):
-        super().__init__((season, page_no, url))
-        self.season, self.page_no, self.url = season, page_no, url
+class PageRequests(InputPartition):
+    """Every ``step``-th request from ``first`` on; requests are numbered by season, then page."""
+
+    def __init__(self, first: int, step: int):
+        super().__init__((first, step))
+        self.first, self.step = first, step
 
 
 def fetch(url: str, timeout: float) -> tuple[int | None, str | None, str | None]:
@@ -69,18 +75,21 @@ class SeasonFeedReader(DataSourceReader):
         self.timeout = float(options.get("timeout", "30"))
 
     def partitions(self):
-        return [PageRequest(s, p, self.template.format(season=s, page=p))
-                for s in self.seasons for p in range(1, self.pages + 1)]
+        tasks = min(len(self.seasons) * self.pages, MOST_TASKS)
+        return [PageRequests(first, tasks) for first in range(tasks)]
 
-    def read(self, partition: PageRequest):
-        fetched_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        status, body, error = fetch(partition.url, self.timeout)
-        page_id = uuid.uuid4().int >> 65  # every fetch has an id of its own
-        yield (page_id, partition.season, partition.page_no, partition.url, status, fetched_at, body, error)
+    def read(self, partition: PageRequests):
+        for number in range(partition.first, len(self.seasons) * self.pages, partition.step):
+            season, page = self.seasons[number // self.pages], number % self.pages + 1
+            url = self.template.format(season=season, page=page)
+            fetched_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+            status, body, error = fetch(url, self.timeout)
+            page_id = uuid.uuid4().int >> 65  # every fetch has an id of its own
+            yield (page_id, season, page, url, status, fetched_at, body, error)
 
 
 class SeasonFeedSource(DataSource):
-    """Fetch season-feed pages, one task per request."""
+    """Fetch season-feed pages in parallel tasks."""
 
     @classmethod
     def name(cls) -> str:

@@ -7,7 +7,7 @@ import os
 import tempfile
 
 from hoopla.sources import feed
-from hoopla.sources.season_feed import parse_seasons, read_season_feed
+from hoopla.sources.season_feed import MOST_TASKS, parse_seasons, read_season_feed
 
 
 def test_parse_seasons():
@@ -39,3 +39,13 @@ def test_fetches_become_landed_rows(spark):
     flat = feed.json_flatten(pages).collect()
     assert sorted(r["player_id"] for r in flat) == ["a", "b", "c", "d"]
     assert {r["player_id"]: r["games"] for r in flat}["b"] == 12
+
+
+def test_many_requests_share_a_bounded_number_of_tasks(spark):
+    url = "file://" + tempfile.mkdtemp(prefix="feed-") + "/{season}-{page}.json"
+    pages = read_season_feed(spark, url, "2021-2023", pages=150)
+    assert pages.rdd.getNumPartitions() == MOST_TASKS
+    rows = pages.collect()
+    assert sorted((r["season"], r["page_no"]) for r in rows) == [(s, p) for s in (2021, 2022, 2023) for p in range(1, 151)]
+    assert all(r["url"].endswith(f"/{r['season']}-{r['page_no']}.json") for r in rows)
+    assert len({r["page_id"] for r in rows}) == 450
