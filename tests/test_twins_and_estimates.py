@@ -53,6 +53,30 @@ def test_twins_are_nearest_among_all_finished_careers(spark, monkeypatch):
         assert row["seasons_left"] == len(rest) and row["left_ppg"] == (pytest.approx(np.mean(rest)) if rest else None)
 
 
+def test_players_meet_only_careers_like_theirs_and_still_find_the_nearest(spark, monkeypatch):
+    monkeypatch.setattr(twins, "AROUND", 20)
+    monkeypatch.setattr(twins, "PART", 60)
+    rng = np.random.default_rng(3)
+    rows, careers = [], {}
+    for player in range(2400):
+        length, current = int(rng.integers(3, 8)), player % 6 == 0
+        # Every fifth career is the same, as for players who never score.
+        values = np.zeros(length) if player % 5 == 0 else np.abs(rng.normal(12, 6) + rng.normal(0, 2, length))
+        careers[str(player)] = current, values
+        rows += [(str(player), (2021 if current else 2015) - length + i, float(v)) for i, v in enumerate(values)]
+    found = twins.career_twins(spark.createDataFrame(rows, "player_id string, season int, ppg double")).collect()
+    assert len(found) == len({r["player_id"] for r in found}) == 400
+    nearest = 0
+    for row in found:
+        career = careers[row["player_id"]][1]
+        n = len(career)
+        heads = {p: c[:n] for p, (current, c) in careers.items() if not current and len(c) >= n}
+        costs = dict(zip(heads, twins.alignment_costs(career, np.stack([*heads.values()])), strict=True))
+        assert row["distance"] == pytest.approx(costs[row["twin_id"]])
+        nearest += row["distance"] <= min(costs.values()) + 1e-9
+    assert nearest >= 0.95 * len(found)
+
+
 def test_missing_statistics_are_estimated_from_other_seasons_or_players(spark):
     rng = random.Random(2)
     names = ["player_id", "season", "position", *PANEL_COUNTS]
