@@ -116,6 +116,18 @@ def test_screening_equals_plain_classes_and_finds_bent_links(spark):
     assert abs(np.corrcoef(x, x**2)[0, 1]) < 0.2  # which a correlation would miss
 
 
+def test_class_bounds_are_exact_however_few_rows_are_drawn(spark, monkeypatch):
+    monkeypatch.setattr(screening, "DRAWN", 30)
+    monkeypatch.setattr(screening, "RANGES", 5)
+    rng = np.random.default_rng(8)
+    x, y = rng.normal(size=3001), np.round(rng.exponential(3, size=3001))
+    rows = [(None if i % 11 == 0 else float(a), None if i % 7 == 0 else float(b)) for i, (a, b) in enumerate(zip(x, y))]
+    frame = spark.createDataFrame(rows, "x double, y double").repartition(4)
+    got = screening.class_bounds(frame, [("x", "y"), ("y", "x")])
+    for part, side in enumerate(zip(*[r for r in rows if None not in r])):
+        assert got[part] == [sorted(side)[-(-k * len(side) // 10) - 1] for k in range(1, 10)]
+
+
 def test_gain_intervals_are_close_to_drawing_players(spark):
     rng = np.random.default_rng(6)
     players = np.repeat(np.arange(300), rng.integers(1, 6, 300))
