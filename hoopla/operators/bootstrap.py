@@ -10,9 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopla.session import checkpoint_root
+
 #: Draws; the ends of a 95 % interval then vary by about 1.5 % of its width.
 DRAWS = 2_000
-_SLICE = 512
+_SLICE = 64
 
 
 def draw_counts(players: np.ndarray, seed: int, draws: int = DRAWS) -> np.ndarray:
@@ -26,41 +28,47 @@ def draw_counts(players: np.ndarray, seed: int, draws: int = DRAWS) -> np.ndarra
         x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
         x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     uniform = ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53
-    return np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(k) for k in range(16)]), uniform)
+    counts = np.zeros(uniform.shape, np.uint8)
+    for bound in np.cumsum([math.exp(-1) / math.factorial(k) for k in range(16)]):
+        more = uniform > bound
+        if not more.any():
+            break
+        counts += more
+    return counts
 
 
 def gain_intervals(predictions: DataFrame, actuals: DataFrame, models: list[str], target: str = "delta_ppg", seed: int = 7) -> DataFrame:
     """How much smaller each model's root mean squared error is than that of predicting 0, with its 95 % interval.
 
     ``predictions`` has model, player_id, season and prediction.  Whole players are drawn, since a player's seasons
-    are alike.  All draws are made in one pass over one row of sums per model and player.  Models without rows get NULLs.
+    are alike.  All draws are made in one pass over one row of sums per player, which serves all models, and the
+    predictions are made once.  Models without rows get NULLs.
     """
     known = predictions.join(actuals.select("player_id", "season", F.col(target).alias("actual")), ["player_id", "season"])
     known = known.where(F.col("actual").isNotNull() & F.col("prediction").isNotNull())
     error = F.col("prediction") - F.col("actual")
-    players = known.groupBy("model", "player_id").agg(
-        F.count("*").cast("double").alias("rows"), F.sum(F.col("actual") ** 2).alias("naive"), F.sum(error**2).alias("model_error"))
+    sums = {"rows": F.lit(1.0), "naive": F.col("actual") ** 2, "model_error": error**2}
+    names = list(sums)
+    per_model = [F.struct(F.lit(m).alias("model"), *[F.coalesce(F.sum(F.when(F.col("model") == m, v)), F.lit(0.0)).alias(c) for c, v in sums.items()]) for m in models]
+    checkpoint_root(predictions.sparkSession)
+    players = known.groupBy("player_id").agg(F.array(*per_model).alias("sums")).checkpoint()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
+        totals = np.zeros((len(models) * len(names), DRAWS))
         for batch in batches:
-            names = batch.column(0).to_numpy(zero_copy_only=False)
-            sums = np.stack([batch.column(i).to_numpy() for i in (2, 3, 4)])
-            for low in range(0, len(names), _SLICE):
-                part = slice(low, low + _SLICE)
-                counts = draw_counts(batch.column(1).to_numpy()[part], seed).astype(float)
-                for name in set(names[part]):
-                    totals[name] = totals.get(name, 0) + (sums[:, part] * (names[part] == name)) @ counts
-        for name, total in totals.items():
+            ids, values = batch.column(0).to_numpy(), np.stack([c.to_numpy() for c in batch.columns[1:]])
+            for low in range(0, len(ids), _SLICE):
+                totals += values[:, low : low + _SLICE] @ draw_counts(ids[low : low + _SLICE], seed).astype(float)
+        for name, total in zip(models, totals.reshape(len(models), len(names), DRAWS), strict=True):
             columns = [pa.array([name] * DRAWS, pa.string()), pa.array(np.arange(DRAWS)), *[pa.array(t) for t in total]]
-            yield pa.RecordBatch.from_arrays(columns, ["model", "draw", "rows", "naive", "model_error"])
+            yield pa.RecordBatch.from_arrays(columns, ["model", "draw", *names])
 
-    numbered = players.select("model", F.xxhash64("player_id").alias("player"), "rows", "naive", "model_error")
-    drawn = numbered.mapInArrow(run, "model string, draw bigint, rows double, naive double, model_error double")
-    drawn = drawn.groupBy("model", "draw").agg(*[F.sum(c).alias(c) for c in ("rows", "naive", "model_error")]).where("rows > 0")
+    flat = [F.col("sums")[i][c].alias(f"{c}_{i}") for i in range(len(models)) for c in sums]
+    drawn = players.select(F.xxhash64("player_id").alias("player"), *flat).mapInArrow(run, "model string, draw bigint, rows double, naive double, model_error double")
+    drawn = drawn.groupBy("model", "draw").agg(*[F.sum(c).alias(c) for c in sums]).where("rows > 0")
     gain = F.sqrt(F.col("naive") / F.col("rows")) - F.sqrt(F.col("model_error") / F.col("rows"))
     ends = drawn.groupBy("model").agg(F.percentile(gain, [0.025, 0.975]).alias("ends"))
-    whole = players.groupBy("model").agg(
+    whole = players.select(F.inline("sums")).where("rows > 0").groupBy("model").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.count("*").alias("players"), F.sum("naive").alias("naive"), F.sum("model_error").alias("model_error"))
     listed = predictions.sparkSession.createDataFrame([(m,) for m in models], "model string")
     zero = F.lit(0).cast("bigint")

@@ -128,6 +128,19 @@ def test_class_bounds_are_exact_however_few_rows_are_drawn(spark, monkeypatch):
         assert got[part] == [sorted(side)[-(-k * len(side) // 10) - 1] for k in range(1, 10)]
 
 
+def test_models_share_the_draws_of_a_player(spark):
+    rng = np.random.default_rng(9)
+    rows = [(str(i % 60), 2020 + i // 60, float(d), float(d + e)) for i, (d, e) in enumerate(rng.normal(size=(180, 2)))]
+    actuals = spark.createDataFrame(rows, "player_id string, season int, delta_ppg double, prediction double")
+    made = actuals.drop("delta_ppg")
+    both = made.withColumn("model", F.lit("a")).unionByName(made.where("player_id < '3'").withColumn("model", F.lit("b")))
+    together = {r["model"]: r for r in bootstrap.gain_intervals(both, actuals, ["a", "b"]).collect()}
+    assert (together["a"]["n"], together["a"]["players"]) == (180, 60)
+    for model, row in together.items():
+        alone = bootstrap.gain_intervals(both.where(F.col("model") == model), actuals, [model]).first()
+        assert tuple(row) == pytest.approx(tuple(alone))
+
+
 def test_gain_intervals_are_close_to_drawing_players(spark):
     rng = np.random.default_rng(6)
     players = np.repeat(np.arange(300), rng.integers(1, 6, 300))
