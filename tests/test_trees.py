@@ -1,4 +1,4 @@
-"""Boosted trees: the same splits as a plain search on one machine, and small stored rows."""
+"""Boosted trees and forests: the same splits as a plain search on one machine, and small stored rows."""
 
 from __future__ import annotations
 
@@ -64,3 +64,13 @@ def test_missing_values_count_as_the_mean_and_no_rows_predict_no_change(spark):
     assert [r["prediction"] for r in model.transform(asked).collect()] == pytest.approx([0.0, 1.0, 1.0])
     empty = trees.boosted(frame.where("y > 5"), "y", ["a"], trees=2, depth=1)
     assert [r["prediction"] for r in empty.transform(asked).collect()] == [0.0] * 3
+
+
+def test_forest_finds_the_features_that_matter(spark, rows):
+    x, y = rows
+    frame = _frame(spark, x, y)
+    model = trees.forest(frame.repartition(3), "y", FEATS, trees=20, depth=4)
+    got = np.array([r["prediction"] for r in model.transform(frame.coalesce(1)).collect()])
+    assert ((got - y) ** 2).mean() < 0.6 * y.var()
+    a, b, c = model.importances()
+    assert a + b + c == pytest.approx(1.0) and c < min(a, b) / 3
